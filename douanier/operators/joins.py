@@ -19,7 +19,7 @@ def semi_join(child: DataFrame, parents: DataFrame, child_key: str, parent_key:
 def numeric_key(c: Column) -> Column:
     """Text key compared as an integer: ``'0'`` equals ``'000'``; text that
     does not parse as an integer never matches."""
-    return F.when(c.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(c).try_cast("long"))
+    return F.when(c.rlike(r"^ *[+-]?[0-9]+ *$"), F.trim(c).try_cast("long"))
 
 
 def prefix_matches(codes: DataFrame, code_col: str, rules: DataFrame, prefix_col: str) -> DataFrame:
