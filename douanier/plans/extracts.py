@@ -155,40 +155,44 @@ def extract_item_blocks(blocks: DataFrame, keys: DataFrame) -> DataFrame:
     return _selected(blocks, keys, "instance_id").select(*ITEM_BLOCK_COLUMNS)
 
 
-def _keys(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
+def selection_keys(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
+    """The run's persisted key selection when the caller supplies one
+    (``change_window_keys``), else the selection computed from headers."""
+    if "change_window_keys" in tables:
+        return tables["change_window_keys"]
     return change_window_keys(tables["sad_general_segment"], as_of)
 
 
 def extract_headers_job(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
-    return extract_headers(tables["sad_general_segment"], _keys(tables, as_of))
+    return extract_headers(tables["sad_general_segment"], selection_keys(tables, as_of))
 
 
 def extract_items_job(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
-    return extract_items(tables["sad_item"], _keys(tables, as_of))
+    return extract_items(tables["sad_item"], selection_keys(tables, as_of))
 
 
 def extract_taxes_job(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
-    return extract_all_columns(tables["sad_tax"], _keys(tables, as_of))
+    return extract_all_columns(tables["sad_tax"], selection_keys(tables, as_of))
 
 
 def extract_units_job(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
-    return extract_units(tables["sad_supplementary_unit"], _keys(tables, as_of))
+    return extract_units(tables["sad_supplementary_unit"], selection_keys(tables, as_of))
 
 
 def extract_containers_job(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
-    return extract_all_columns(tables["sad_containers"], _keys(tables, as_of))
+    return extract_all_columns(tables["sad_containers"], selection_keys(tables, as_of))
 
 
 def extract_container_lines_job(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
-    return extract_all_columns(tables["sad_containers_line"], _keys(tables, as_of))
+    return extract_all_columns(tables["sad_containers_line"], selection_keys(tables, as_of))
 
 
 def extract_reliefs_job(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
-    return extract_all_columns(tables["sad_relief"], _keys(tables, as_of))
+    return extract_all_columns(tables["sad_relief"], selection_keys(tables, as_of))
 
 
 def extract_item_blocks_job(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
-    return extract_item_blocks(tables["sad_itm_blk"], _keys(tables, as_of))
+    return extract_item_blocks(tables["sad_itm_blk"], selection_keys(tables, as_of))
 
 
 def run_extract_headers(spark: SparkSession, root: str) -> DataFrame:
@@ -231,7 +235,8 @@ def extract_change_set(tables: Mapping[str, DataFrame], as_of: dt.date, target:
     """
     spark = tables["sad_general_segment"].sparkSession
     version = version or as_of.isoformat()
-    keys_path = replace_table(_keys(tables, as_of), target, "_change_window_keys", version)
+    keys_path = replace_table(change_window_keys(tables["sad_general_segment"], as_of), target,
+                              "_change_window_keys", version)
     keys = spark.read.parquet(keys_path)
     counts = []
     for table, (fn, source, _key) in EXTRACT_TABLES.items():

@@ -13,11 +13,13 @@ import datetime as dt
 import json
 import os
 import uuid
+from collections import ChainMap
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from douanier.plans.extracts import change_window_keys
 from douanier.sources.run_artifacts import MANIFEST_FILE, RESULTS_FILE, read_run_artifacts
 from douanier.sources.sinks import replace_table
 
@@ -76,8 +78,12 @@ def daily_refresh_run(tables: Mapping[str, DataFrame], as_of: dt.date,
     other tables go on.  Returns one row per table: its row count (NULL on
     error), status, publication decision and path.
     """
-    spark = next(iter(tables.values())).sparkSession
+    spark = tables["sad_general_segment"].sparkSession
     run_id = run_id or f"{as_of.isoformat()}-{uuid.uuid4().hex[:8]}"
+    # One persisted selection of header keys for all change extracts.
+    keys = change_window_keys(tables["sad_general_segment"], as_of)
+    keys_path = replace_table(keys, target, "_change_window_keys", run_id)
+    tables = ChainMap({"change_window_keys": spark.read.parquet(keys_path)}, tables)
     outcomes, counts = [], []
     for table, build in builds.items():
         try:

@@ -61,18 +61,18 @@ def run_date(spark: SparkSession, as_of: dt.date | str | None = None) -> dt.date
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the cluster's shared checkpoint directory.
+    """A folder on the cluster's shared storage for state and lineage cuts.
 
-    Reads ``spark.checkpoint.dir`` from the session (the folder every executor
-    can reach).  Raises when it is unset: jobs never fall back to a
-    machine-local temporary folder.
+    Uses ``spark.checkpoint.dir`` when the session sets it (the folder every
+    executor can reach), else a folder under the session's warehouse
+    directory, which is shared storage on a cluster.  Never a machine-local
+    temporary folder.  Also registers the folder as the checkpoint directory
+    of the context when none is set, so ``DataFrame.checkpoint`` works.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that persist "
-                           "state or cut lineage need a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_douanier_state"
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(os.path.join(root, "lineage"))
     return os.path.join(root, *parts) if parts else root
