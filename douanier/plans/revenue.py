@@ -139,27 +139,33 @@ def monthly_revenue(tables: Mapping[str, DataFrame], *,
     is_l = F.col("basis") == "L"
     is_q = F.col("basis") == "Q"
     vol = F.col("is_volume")
+    # No string min/max state: the aggregation stays hash-based (a string
+    # max would force a sort of every line before the shuffle).
     aggs = [
         F.sum(F.when(is_l & ~vol, F.col("amount"))).alias("sum_l"),
         F.sum(F.when(is_q & ~vol, F.col("amount"))).alias("sum_q"),
-        F.max(is_l & ~vol).alias("has_l"),
-        F.max(is_q & ~vol).alias("has_q"),
-        F.max(is_l & vol).alias("has_vol_l"),
-        F.max(is_q & vol).alias("has_vol_q"),
+        F.max((is_l & ~vol).cast("int")).alias("has_l"),
+        F.max((is_q & ~vol).cast("int")).alias("has_q"),
+        F.max((is_l & vol).cast("int")).alias("has_vol_l"),
+        F.max((is_q & vol).cast("int")).alias("has_vol_q"),
     ]
     for p in products:
         qty_p = F.when(F.col("product") == p, F.col("qty")).otherwise(F.lit(0).cast("decimal(18,3)"))
+        # Greatest unit code: the set of codes of a group is bounded by the
+        # unit code list, and a set keeps the aggregation hash-based.
+        unit_p = F.when(is_l & vol & (F.col("product") == p), F.col("unit"))
         aggs += [
             F.sum(F.when(is_l & vol, qty_p)).alias(f"vl_{p}"),
             F.sum(F.when(is_q & vol, qty_p)).alias(f"vq_{p}"),
-            F.max(F.when(is_l & vol & (F.col("product") == p), F.col("unit"))).alias(f"uc_{p}"),
+            F.array_max(F.collect_set(unit_p)).alias(f"uc_{p}"),
         ]
-    grouped = based.groupBy("annee", "mois", "code", "unmatched_basis").agg(*aggs) \
-        .filter(F.col("has_l") | F.col("has_q"))
+    keys = ["annee", "mois", "code", "unmatched_basis"]
+    grouped = based.groupBy(*keys).agg(*aggs) \
+        .filter((F.col("has_l") == 1) | (F.col("has_q") == 1))
 
     # Volumes join on the assessed side's keys: they need an assessed row
     # with non-NULL keys.
-    attach = F.col("has_l") & F.col("unmatched_basis").isNull()
+    attach = (F.col("has_l") == 1) & F.col("unmatched_basis").isNull()
     zero = F.lit(0).cast("decimal(28,2)")
     out = [
         "annee", "mois", "code",
@@ -168,11 +174,11 @@ def monthly_revenue(tables: Mapping[str, DataFrame], *,
     ]
     for p in products:
         out += [
-            F.when(attach & F.col("has_vol_l"), F.col(f"vl_{p}")).cast("decimal(28,3)")
+            F.when(attach & (F.col("has_vol_l") == 1), F.col(f"vl_{p}")).cast("decimal(28,3)")
             .alias(f"volume_liquide_{p}"),
-            F.when(attach & F.col("has_vol_q"), F.col(f"vq_{p}")).cast("decimal(28,3)")
+            F.when(attach & (F.col("has_vol_q") == 1), F.col(f"vq_{p}")).cast("decimal(28,3)")
             .alias(f"volume_paye_{p}"),
-            F.when(attach & F.col("has_vol_l"), F.col(f"uc_{p}")).alias(f"uc_{p}"),
+            F.when(attach & (F.col("has_vol_l") == 1), F.col(f"uc_{p}")).alias(f"uc_{p}"),
         ]
     return grouped.select(*out)
 
