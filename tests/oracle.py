@@ -36,7 +36,12 @@ def duck_rows(root: str, sql: str) -> Counter:
 
 
 def render(sql: str, as_of: dt.date = dt.date(2024, 6, 30)) -> str:
-    return sql.replace("{as_of}", f"DATE '{as_of.isoformat()}'")
+    from douanier.plans.tariff import default_change_dates
+
+    d1, d2 = default_change_dates(as_of)
+    for name, value in (("as_of", as_of), ("d1", d1), ("d2", d2)):
+        sql = sql.replace("{" + name + "}", f"DATE '{value.isoformat()}'")
+    return sql
 
 
 def assert_same(df, root: str, sql: str):
