@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from douanier.functions.formats import flag_label
 from douanier.functions.text import clean_text, whitelist_chars
-from douanier.session import run_date, shared_dir
-from douanier.sources.sinks import replace_table
+from douanier.session import run_date
+from douanier.sources.sinks import publish, replace_table
 from douanier.sources.tables import Tables
 
 # Look-back of the change window, in days.
@@ -195,22 +195,6 @@ def extract_item_blocks_job(tables: Mapping[str, DataFrame], as_of: dt.date) ->
     return extract_item_blocks(tables["sad_itm_blk"], selection_keys(tables, as_of))
 
 
-def run_extract_headers(spark: SparkSession, root: str) -> DataFrame:
-    return extract_headers_job(Tables(spark, root), run_date(spark))
-
-
-def run_extract_items(spark: SparkSession, root: str) -> DataFrame:
-    return extract_items_job(Tables(spark, root), run_date(spark))
-
-
-def run_extract_taxes(spark: SparkSession, root: str) -> DataFrame:
-    return extract_taxes_job(Tables(spark, root), run_date(spark))
-
-
-def run_extract_units(spark: SparkSession, root: str) -> DataFrame:
-    return extract_units_job(Tables(spark, root), run_date(spark))
-
-
 # Output table of each extract, in publication order.
 EXTRACT_TABLES = {
     "sad_general_segment": (extract_headers, "sad_general_segment", "instanceid"),
@@ -224,6 +208,29 @@ EXTRACT_TABLES = {
 }
 
 
+def publish_extract(tables: Mapping[str, DataFrame], table: str, as_of: dt.date) -> DataFrame:
+    """Build extract ``table`` for ``as_of`` and replace it in the
+    publication dataset; returns the published rows."""
+    fn, source, _key = EXTRACT_TABLES[table]
+    return publish(fn(tables[source], selection_keys(tables, as_of)), table, as_of)
+
+
+def run_extract_headers(spark: SparkSession, root: str) -> DataFrame:
+    return publish_extract(Tables(spark, root), "sad_general_segment", run_date(spark))
+
+
+def run_extract_items(spark: SparkSession, root: str) -> DataFrame:
+    return publish_extract(Tables(spark, root), "sad_item", run_date(spark))
+
+
+def run_extract_taxes(spark: SparkSession, root: str) -> DataFrame:
+    return publish_extract(Tables(spark, root), "sad_tax", run_date(spark))
+
+
+def run_extract_units(spark: SparkSession, root: str) -> DataFrame:
+    return publish_extract(Tables(spark, root), "sad_supplementary_unit", run_date(spark))
+
+
 def extract_change_set(tables: Mapping[str, DataFrame], as_of: dt.date, target: str,
                        version: str | None = None) -> DataFrame:
     """Write the eight extracts from one persisted selection of header keys.
@@ -245,12 +252,6 @@ def extract_change_set(tables: Mapping[str, DataFrame], as_of: dt.date, target:
     return spark.createDataFrame(counts, "table string, rows bigint")
 
 
-def publication_dir(spark: SparkSession) -> str:
-    """Folder of the publication dataset: ``douanier.publishDir`` when set,
-    else a folder under the shared checkpoint directory."""
-    return spark.conf.get("douanier.publishDir", None) or shared_dir(spark, "publication")
-
-
 CHANGE_WINDOW_SQL = """
 SELECT instanceid FROM sad_general_segment
 WHERE COALESCE(ide_pst_dat, ide_ast_dat) >= {as_of} - INTERVAL 7 DAY

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from douanier.functions.formats import month_text, year_from_text, year_month_text, year_text
 from douanier.session import run_date
+from douanier.sources.sinks import publish
 from douanier.sources.tables import Tables
 
 HEADER_DATES = ["ide_ast_dat", "ide_rcp_dat"]
@@ -184,7 +185,8 @@ def monthly_revenue(tables: Mapping[str, DataFrame], *,
 
 
 def run_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_revenue(Tables(spark, root))
+    """Build the monthly report and replace ``recette_mensuelle``."""
+    return publish(monthly_revenue(Tables(spark, root)), "recette_mensuelle", run_date(spark))
 
 
 # Direct form of the monthly report for DuckDB: two aggregations, a full

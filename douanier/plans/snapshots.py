@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from douanier.functions.formats import flag_label
 from douanier.operators.validity import in_force, not_removed
 from douanier.session import run_date
+from douanier.sources.sinks import publish
 from douanier.sources.tables import Tables
 
 HS_COLUMNS_TAIL = ["modify_time", "flg_rem"]
@@ -134,10 +135,17 @@ def snapshot(df: DataFrame, spec: SnapshotSpec, as_of: dt.date | None = None) ->
     return df.filter(cond).select(*cols)
 
 
+def publish_snapshot(source: DataFrame, key: str, as_of: dt.date) -> DataFrame:
+    """Snapshot ``key`` of the code list ``source`` on ``as_of`` and replace
+    the table of the same name in the publication dataset."""
+    spec = SNAPSHOTS[key]
+    return publish(snapshot(source, spec, as_of), spec.table, as_of)
+
+
 def snapshot_job(spark: SparkSession, root: str, key: str) -> DataFrame:
-    """Snapshot ``key`` over the code list of the same name under ``root``."""
+    """Publish snapshot ``key`` of the code list of the same name under ``root``."""
     spec = SNAPSHOTS[key]
-    return snapshot(Tables(spark, root)[spec.table], spec, run_date(spark))
+    return publish_snapshot(Tables(spark, root)[spec.table], key, run_date(spark))
 
 
 def run_snapshot_tariff_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -11,13 +11,21 @@ run was attempted.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from douanier.session import shared_dir
+
 POINTER = "_current"
 
+# Session settings naming the publication and quarantine folders.
+PUBLISH_DIR_CONF = "douanier.publishDir"
+QUARANTINE_DIR_CONF = "douanier.quarantineDir"
+
 
 def _safe(name: str) -> str:
     return re.sub(r"[^A-Za-z0-9_.=-]", "_", name)
@@ -48,3 +56,34 @@ def read_published(spark: SparkSession, target: str, name: str) -> DataFrame:
     pointer = os.path.join(target, name, POINTER)
     path = spark.read.text(pointer).head()[0]
     return spark.read.parquet(path)
+
+
+def publication_dir(spark: SparkSession) -> str:
+    """Folder of the publication dataset: ``douanier.publishDir`` when set,
+    else a folder under the shared checkpoint directory."""
+    return spark.conf.get(PUBLISH_DIR_CONF, None) or shared_dir(spark, "publication")
+
+
+def quarantine_dir(spark: SparkSession) -> str:
+    """Folder of quarantine tables: ``douanier.quarantineDir`` when set,
+    else a folder under the shared checkpoint directory."""
+    return spark.conf.get(QUARANTINE_DIR_CONF, None) or shared_dir(spark, "quarantine")
+
+
+def run_version(as_of: dt.date) -> str:
+    """A fresh version name for one run of ``as_of``: the date, so versions
+    sort by run date, and a unique suffix, so a rerun never writes into the
+    folder readers currently follow."""
+    return f"{as_of.isoformat()}-{uuid.uuid4().hex[:12]}"
+
+
+def publish(df: DataFrame, name: str, as_of: dt.date, target: str | None = None) -> DataFrame:
+    """Replace publication table ``name`` with ``df`` for the run of
+    ``as_of`` and return the table as published.
+
+    The job runs once, inside the write; the returned DataFrame reads the
+    written rows back, so looking at the result does not run the job again.
+    """
+    spark = df.sparkSession
+    path = replace_table(df, target or publication_dir(spark), name, run_version(as_of))
+    return spark.read.parquet(path)

@@ -7,6 +7,8 @@ import re
 from decimal import Decimal as D
 
 from douanier.plans import declarations, extracts, revenue, tariff
+from douanier.session import DEFAULT_RUN_DATE
+from douanier.sources.tables import Tables
 
 from builders import tables
 from conftest import scale_dir
@@ -16,13 +18,18 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _monthly_revenue(spark, root):
+    return revenue.monthly_revenue(Tables(spark, root))
+
+
+# Plans of the jobs themselves, before their rows are written out.
 JOBS = {
-    "monthly_revenue": revenue.run_monthly_revenue,
+    "monthly_revenue": _monthly_revenue,
     "revenue_by_office_month": revenue.run_revenue_by_office_month,
     "top_consignees_by_paid_tax": revenue.run_top_consignees_by_paid_tax,
-    "referential_integrity_report": declarations.run_referential_integrity_report,
-    "extract_headers": extracts.run_extract_headers,
-    "extract_items": extracts.run_extract_items,
+    "referential_integrity_report": lambda s, r: declarations.referential_integrity_report(Tables(s, r)),
+    "extract_headers": lambda s, r: extracts.extract_headers_job(Tables(s, r), DEFAULT_RUN_DATE),
+    "extract_items": lambda s, r: extracts.extract_items_job(Tables(s, r), DEFAULT_RUN_DATE),
     "footnotes_by_tariff_line": tariff.run_footnotes_by_tariff_line,
     "item_tariff_validity": tariff.run_item_tariff_validity,
     "tariff_rate_slots": tariff.run_tariff_rate_slots,
@@ -39,7 +46,7 @@ def test_no_cartesian_and_python_only_for_nfkc(spark):
 
 
 def test_revenue_aggregates_by_hash(spark):
-    plan = _plan(revenue.run_monthly_revenue(spark, scale_dir("sf0.001")))
+    plan = _plan(_monthly_revenue(spark, scale_dir("sf0.001")))
     assert "SortAggregate" not in plan
     assert "HashAggregate" in plan or "ObjectHashAggregate" in plan
 
