@@ -6,9 +6,8 @@ import datetime as dt
 import tempfile
 from decimal import Decimal as D
 
-from douanier.plans.declarations import (INTEGRITY_CHECKS, integrity_report_from_quarantine,
-                                         quarantine_invalid_headers, quarantine_orphans,
-                                         referential_integrity_report)
+from douanier.plans.declarations import (INTEGRITY_CHECKS, quarantine_invalid_headers,
+                                         quarantine_orphans, referential_integrity_report)
 from douanier.sources.sinks import publish, read_published
 
 from builders import tables
@@ -54,12 +53,12 @@ def _brute_orphans(t, child, parent, keys):
 def test_orphans_are_quarantined_and_counted(spark):
     t = _orphan_inputs(spark)
     target = tempfile.mkdtemp(prefix="douanier-quarantine-")
-    paths = quarantine_orphans(t, target, "v1")
+    report, paths = quarantine_orphans(t, target, "v1")
     for name, child, parent, keys in INTEGRITY_CHECKS:
         written = sorted(spark.read.parquet(paths[name]).collect(), key=repr)
         assert written == _brute_orphans(t, child, parent, keys), name
     from_quarantine = {r["child"]: (r["child_rows"], r["orphan_rows"])
-                       for r in integrity_report_from_quarantine(t, paths).collect()}
+                       for r in report.collect()}
     direct = {r["child"]: (r["child_rows"], r["orphan_rows"])
               for r in referential_integrity_report(t).collect()}
     assert from_quarantine == direct
