@@ -86,3 +86,45 @@ def test_statement_money_and_owners(spark):
     assert (one["declarant"], one["nom_declarant"], one["entreprise"], one["nom_entreprise"]) == \
         ("DEC9", "Made-up broker", "", "")
     assert got["CRE3"]["montant_consomme"] == "0.00"
+
+
+def test_late_loaded_headers_against_brute_force(spark):
+    from douanier.plans.declarations import late_loaded_headers
+
+    d = dt.date
+    # Made-up load order: identifiers grow as headers are loaded.
+    heads = [
+        _h(10, ide_reg_dat=d(2024, 6, 1), ide_ast_dat=d(2024, 6, 1)),
+        _h(11, ide_reg_dat=d(2024, 6, 1), ide_ast_dat=d(2024, 6, 1)),
+        _h(12, ide_reg_dat=d(2024, 6, 2), ide_ast_dat=d(2024, 6, 2)),
+        _h(20, ide_reg_dat=d(2024, 6, 8), ide_ast_dat=d(2024, 6, 8)),
+        _h(21, ide_reg_dat=d(2024, 6, 8), ide_ast_dat=d(2024, 6, 8)),
+        _h(2, ide_reg_dat=d(2024, 6, 9), ide_ast_dat=d(2024, 6, 9)),    # loaded early: lowers no median much
+        _h(22, ide_reg_dat=d(2024, 6, 9), ide_ast_dat=d(2024, 6, 9)),
+        _h(23, ide_reg_dat=d(2024, 6, 9), ide_ast_dat=d(2024, 6, 9)),
+        _h(30, ide_reg_dat=d(2024, 6, 20), ide_ast_dat=d(2024, 6, 28)),
+        _h(31, ide_reg_dat=d(2024, 6, 20), ide_ast_dat=d(2024, 6, 20)),
+        _h(40, ide_reg_dat=d(2024, 6, 1), ide_ast_dat=d(2024, 6, 2)),   # late, dates too old for the window
+        _h(41, ide_reg_dat=d(2024, 6, 13)),                             # late, unassessed: window keeps it
+        _h(42, ide_reg_dat=d(2024, 6, 2), ide_ast_dat=d(2024, 6, 2)),   # late
+        _h(43, ide_reg_dat=d(2024, 6, 9), ide_ast_dat=d(2024, 6, 9)),   # late against 20 June
+        _h(1, ide_reg_dat=d(2024, 7, 30)),                              # dated after the run: ignored
+        _h(44),                                                         # no registration date
+    ]
+    t = tables(spark, sad_general_segment=heads)
+    got = {r["instanceid"]: (r["reference_id"], r["in_change_window"])
+           for r in late_loaded_headers(t["sad_general_segment"], AS_OF).collect()}
+
+    dated = [h for h in heads if h.get("ide_reg_dat") is not None and h["ide_reg_dat"] <= AS_OF]
+    by_day = {}
+    for h in dated:
+        by_day.setdefault(h["ide_reg_dat"], []).append(h["instanceid"])
+    lower_median = {day: sorted(ids)[(len(ids) - 1) // 2] for day, ids in by_day.items()}
+    expected = {}
+    for h in dated:
+        later = sorted(day for day in by_day if (day - h["ide_reg_dat"]).days >= 7)
+        if later and h["instanceid"] > lower_median[later[0]]:
+            in_window = h.get("ide_ast_dat") is None or h["ide_ast_dat"] >= P
+            expected[h["instanceid"]] = (lower_median[later[0]], in_window)
+    assert got == expected
+    assert set(got) == {40, 41, 42, 43}
