@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from douanier.plans.extracts import extract_headers_job
 from douanier.session import run_date, shared_dir
-from douanier.sources.sinks import read_published, replace_table
+from douanier.sources.sinks import is_published, read_published, replace_table
 from douanier.sources.tables import Tables
 
 MIRROR_TABLE = "sad_general_segment_mirror"
@@ -36,9 +36,9 @@ def apply_extract(spark: SparkSession, target: str, extract: DataFrame, version:
     new mirror.  Every application writes a fresh version folder (never the
     one it reads) before the pointer moves, so a stop leaves the previous
     mirror intact and a rerun gives the same rows."""
-    try:
+    if is_published(spark, target, MIRROR_TABLE):
         mirror = read_published(spark, target, MIRROR_TABLE)
-    except Exception:  # no mirror yet: start empty
+    else:  # no mirror yet: start empty
         mirror = spark.createDataFrame([], extract.schema)
     merged = merge_into_mirror(mirror, extract)
     path = replace_table(merged, target, MIRROR_TABLE, f"{version}-{uuid.uuid4().hex[:12]}")

@@ -51,6 +51,14 @@ def replace_table(df: DataFrame, target: str, name: str, version: str) -> str:
     return path
 
 
+def is_published(spark: SparkSession, target: str, name: str) -> bool:
+    """Whether table ``name`` under ``target`` has a current version."""
+    jvm = spark.sparkContext._jvm
+    pointer = jvm.org.apache.hadoop.fs.Path(os.path.join(target, name, POINTER))
+    fs = pointer.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(pointer))
+
+
 def read_published(spark: SparkSession, target: str, name: str) -> DataFrame:
     """Read the current version of a publication table."""
     pointer = os.path.join(target, name, POINTER)
