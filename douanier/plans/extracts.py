@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from douanier.functions.formats import flag_label
 from douanier.functions.text import clean_text, whitelist_chars
 from douanier.session import run_date
-from douanier.sources.sinks import publish, replace_table
+from douanier.sources.sinks import publish, replace_table, run_version
 from douanier.sources.tables import Tables
 
 # Look-back of the change window, in days.
@@ -237,11 +237,12 @@ def extract_change_set(tables: Mapping[str, DataFrame], as_of: dt.date, target:
 
     The keys are computed once and written (with the run's version) before
     any extract, so all eight tables are cut by the same selection, and a
-    rerun after a stop rebuilds the same tables.  Returns one row per
-    extract: the output table and its row count.
+    rerun after a stop rebuilds the same tables.  Each run writes fresh
+    version folders, so readers never see a table being rewritten.  Returns
+    one row per extract: the output table and its row count.
     """
     spark = tables["sad_general_segment"].sparkSession
-    version = version or as_of.isoformat()
+    version = version or run_version(as_of)
     keys_path = replace_table(change_window_keys(tables["sad_general_segment"], as_of), target,
                               "_change_window_keys", version)
     keys = spark.read.parquet(keys_path)
