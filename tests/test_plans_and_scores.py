@@ -34,6 +34,7 @@ JOBS = {
     "item_tariff_validity": tariff.run_item_tariff_validity,
     "tariff_rate_slots": tariff.run_tariff_rate_slots,
     "trade_by_chapter_origin": declarations.run_trade_by_chapter_origin,
+    "late_loaded_headers": declarations.run_late_loaded_headers,
 }
 
 
@@ -45,6 +46,11 @@ def test_no_cartesian_and_python_only_for_nfkc(spark):
         assert python == (1 if name == "extract_items" else 0), name
 
 
+def test_late_headers_meet_their_day_bounds_by_broadcast(spark):
+    plan = _plan(declarations.run_late_loaded_headers(spark, scale_dir("sf0.001")))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_revenue_aggregates_by_hash(spark):
     plan = _plan(_monthly_revenue(spark, scale_dir("sf0.001")))
     assert "SortAggregate" not in plan
