@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from douanier.operators.joins import broadcast_if_small
 from douanier.plans.extracts import extract_headers_job
 from douanier.session import run_date, shared_dir
 from douanier.sources.sinks import is_published, read_published, replace_table
@@ -26,8 +27,13 @@ MIRROR_TABLE = "sad_general_segment_mirror"
 
 def merge_into_mirror(mirror: DataFrame, extract: DataFrame, key: str = "instanceid") -> DataFrame:
     """Every extract row, plus every mirror row whose key is not in the
-    extract (an anti join on the key, then a union)."""
-    kept = mirror.join(extract.select(key), key, "left_anti")
+    extract (an anti join on the key, then a union).
+
+    When the extract's keys are few enough (checked by counting them) they
+    are broadcast, so the mirror is read once and not shuffled; pass a
+    materialised extract so the count does not recompute it.
+    """
+    kept = mirror.join(broadcast_if_small(extract.select(key)), key, "left_anti")
     return extract.unionByName(kept.select(*extract.columns))
 
 
@@ -40,7 +46,8 @@ def apply_extract(spark: SparkSession, target: str, extract: DataFrame, version:
         mirror = read_published(spark, target, MIRROR_TABLE)
     else:  # no mirror yet: start empty
         mirror = spark.createDataFrame([], extract.schema)
-    merged = merge_into_mirror(mirror, extract)
+    shared_dir(spark)
+    merged = merge_into_mirror(mirror, extract.checkpoint())
     path = replace_table(merged, target, MIRROR_TABLE, f"{version}-{uuid.uuid4().hex[:12]}")
     return spark.read.parquet(path)
 
