@@ -4,7 +4,8 @@ Non-negative positive-unlabelled learning: the risk on negatives is estimated
 as the unlabelled risk less the share that hidden positives contribute (their
 class prior), and is kept from falling below zero.  Several linear classifiers
 over byte 5-grams are trained side by side with numpy, each in its own task on
-its own part of a bounded sample, and averaged.
+all toxic examples and its own part of the unlabelled texts, and averaged; both
+samples are bounded.
 """
 
 from __future__ import annotations
@@ -20,11 +21,17 @@ from douanier.sources.tables import scan_table
 
 GRAM = 5
 SLOT_BITS = 18
-MEMBERS = 4
+MEMBERS = 3
 # Most confirmed toxic and unlabelled texts used for fitting, over all members.
-TOXIC_TEXTS = 4_000
-UNLABELLED_TEXTS = 16_000
+TOXIC_TEXTS = 3_000
+UNLABELLED_TEXTS = 12_000
 STEPS = 60
+# Brings length-damped counts of a usual text to the order of one.
+DAMPING = 16
+# Least log ratio between toxic and other texts for a 5-gram to be a feature.
+TELLING = 1.0
+# Standard deviations by which its count must exceed the expected one.
+DEVIATIONS = 3
 
 
 def gram_slots(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -40,7 +47,7 @@ def logits(texts: list[str], weights: np.ndarray) -> np.ndarray:
     """Weights summed over each text's 5-grams, damped by its length, plus the bias."""
     slots, offsets = gram_slots(texts)
     total = np.add.reduceat(weights[slots].astype(np.float64), offsets[:-1])
-    return total / np.sqrt(np.diff(offsets)) + weights[-1]
+    return DAMPING * total / np.sqrt(np.diff(offsets)) + weights[-1]
 
 
 def sigmoid(z: np.ndarray) -> np.ndarray:
@@ -54,7 +61,7 @@ def fit(texts: list[str], toxic: np.ndarray, prior: float, steps: int = STEPS) -
     """
     slots, offsets = gram_slots(texts)
     length = np.diff(offsets)
-    scale = (1 / np.sqrt(length)).astype(np.float32)
+    scale = (DAMPING / np.sqrt(length)).astype(np.float32)
     row = np.repeat(np.arange(len(texts), dtype=np.int32), length)
     # One entry for each text and slot, with its damped count.
     key, count = np.unique(row.astype(np.int64) << SLOT_BITS | slots, return_counts=True)
@@ -62,11 +69,15 @@ def fit(texts: list[str], toxic: np.ndarray, prior: float, steps: int = STEPS) -
     value = count.astype(np.float32) * scale[row]
     size = 1 << SLOT_BITS
     p, u = max(1, toxic.sum()), max(1, (~toxic).sum())
-    # Features are stretched by how much likelier they are in toxic texts.
+    # Features are the 5-grams that toxic texts hold significantly more often,
+    # stretched by how much more often.
     in_toxic = np.bincount(slots[toxic[row]], minlength=size)
     in_rest = np.bincount(slots[~toxic[row]], minlength=size)
-    stretch = np.log((in_toxic + 1) / (p + 2)) - np.log((in_rest + 1) / (u + 2))
-    stretch[in_toxic + in_rest < 5] = 0
+    expected = p * (in_rest + 1) / (u + 2)
+    stretch = np.log((in_toxic + 2) / (expected + 2))
+    stretch[(stretch < TELLING) | (in_toxic - expected < DEVIATIONS * np.sqrt(expected + 1))] = 0
+    telling = stretch[slots] != 0
+    row, slots, value = row[telling], slots[telling], value[telling]
     value *= stretch[slots].astype(np.float32)
     w, bias = np.full(size, 0.5), float(np.log(prior / (1 - prior)))
     first, second = np.zeros(size + 1), np.zeros(size + 1)
@@ -109,9 +120,11 @@ def train(docs: DataFrame, labels: DataFrame, toxic_texts: int = TOXIC_TEXTS,
         return F.pmod(F.xxhash64(F.lit("fit"), "doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1, most / max(1, of)))
 
     chosen = known.filter((F.col("toxic") == 1) & share(toxic_texts, positive)).select("doc_id")
-    sample = usable.join(chosen, "doc_id").withColumn("toxic", F.lit(True)).unionByName(
-        usable.filter(share(unlabelled_texts, usable.count())).withColumn("toxic", F.lit(False))) \
-        .withColumn("member", F.pmod(F.xxhash64("doc_id"), F.lit(members)))
+    confirmed = usable.join(chosen, "doc_id").withColumn("toxic", F.lit(True)) \
+        .withColumn("member", F.explode(F.sequence(F.lit(0), F.lit(members - 1))))
+    unlabelled = usable.filter(share(unlabelled_texts, usable.count())).withColumn("toxic", F.lit(False)) \
+        .withColumn("member", F.pmod(F.xxhash64("doc_id"), F.lit(members)).cast("int"))
+    sample = confirmed.unionByName(unlabelled)
 
     def one(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["doc_id", "toxic"])
