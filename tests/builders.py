@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import scale_dir
+from table_folders import scale_dir
 
 
 def table(spark, name: str, rows: list[dict]):

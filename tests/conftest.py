@@ -12,14 +12,7 @@ import tempfile
 import pytest
 
 from douanier.session import build_session
-
-
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def scale_dir(scale: str) -> str:
-    return os.path.join(data_dir(), scale)
+from table_folders import scale_dir
 
 
 @pytest.fixture(scope="session")

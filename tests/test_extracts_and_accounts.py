@@ -11,7 +11,7 @@ from douanier.plans.accounts import account_balances, latest_account_balance
 from douanier.plans.extracts import change_window_keys, extract_items_job, run_change_window_keys
 
 from builders import tables
-from conftest import scale_dir
+from table_folders import scale_dir
 
 AS_OF = dt.date(2024, 6, 30)
 P = dt.date(2024, 6, 23)

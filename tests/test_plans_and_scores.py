@@ -11,7 +11,7 @@ from douanier.session import DEFAULT_RUN_DATE
 from douanier.sources.tables import Tables
 
 from builders import tables
-from conftest import scale_dir
+from table_folders import scale_dir
 
 
 def _plan(df) -> str:

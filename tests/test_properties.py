@@ -15,7 +15,7 @@ from douanier.plans.declarations import (broker_consignee_networks, distinct_con
                                          payment_delay_quantiles, unit_value_quantiles)
 from douanier.sources.tables import Tables
 
-from conftest import scale_dir
+from table_folders import scale_dir
 
 
 def test_prefix_join_equals_startswith(spark):

@@ -21,7 +21,7 @@ from douanier.streaming.aggregates import (registrations_by_office_day, stream_l
 from douanier.sources.tables import Tables
 
 from builders import table
-from conftest import scale_dir
+from table_folders import scale_dir
 
 
 def _scratch():
