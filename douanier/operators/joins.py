@@ -6,16 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def semi_join(child: DataFrame, parents: DataFrame, child_key: str, parent_key: str) -> DataFrame:
-    """Children whose key appears among the parents (``IN``/``EXISTS``).
-
-    A left semi join: each child row is kept once, however many parents
-    match, and the parent side contributes no columns.
-    """
-    p = parents.select(F.col(parent_key).alias("_parent_key"))
-    return child.join(p, child[child_key] == p["_parent_key"], "left_semi")
-
-
 def numeric_key(c: Column) -> Column:
     """Text key compared as an integer: ``'0'`` equals ``'000'``; text that
     does not parse as an integer never matches."""
@@ -37,21 +27,3 @@ def prefix_matches(codes: DataFrame, code_col: str, rules: DataFrame, prefix_col
         .withColumn("_cut", F.left(F.col(code_col), F.col("_cut_len"))) \
         .drop("_cut_len")
     return cuts.join(rules, cuts["_cut"] == rules[prefix_col], "inner").drop("_cut")
-
-
-# Largest side, in rows, that a join broadcasts after checking its size.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
-
-    A broadcast ships the whole side to every executor and spares the other
-    side its shuffle, which matters when that side is large and has hot
-    keys.  It is only safe for a side whose size is known, so the rows are
-    counted first (at most ``max_rows + 1`` of them).  Call it on a
-    checkpointed or written table so the count does not recompute it.  A
-    larger side stays a shuffle join, where adaptive execution splits skewed
-    partitions.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

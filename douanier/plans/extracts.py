@@ -13,6 +13,7 @@ measured key set is small.
 from __future__ import annotations
 
 import datetime as dt
+from collections import ChainMap
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from douanier.functions.formats import flag_label
 from douanier.functions.text import clean_text, whitelist_chars
 from douanier.session import run_date
-from douanier.sources.sinks import publish, replace_table, run_version
+from douanier.sources.sinks import publish, run_version, switch_tables, write_version
 from douanier.sources.tables import Tables
 
 # Look-back of the change window, in days.
@@ -118,9 +119,9 @@ def _allowed(df: DataFrame, allow: list[str]) -> list[str]:
     return [c for c in allow if c in present]
 
 
-def extract_headers(headers: DataFrame, keys: DataFrame) -> DataFrame:
-    """Selected headers with the published columns; vessel name whitelisted
-    and container flag as ``O``/``N``."""
+def extract_headers(headers: DataFrame, as_of: dt.date) -> DataFrame:
+    """Headers in the change window with the published columns; vessel name
+    whitelisted and container flag as ``O``/``N``."""
     cols = []
     for c in _allowed(headers, HEADER_COLUMNS):
         if c == "tpt_mot_dpa_nam":
@@ -129,7 +130,7 @@ def extract_headers(headers: DataFrame, keys: DataFrame) -> DataFrame:
             cols.append(flag_label(F.col(c), "O", "N").alias(c))
         else:
             cols.append(F.col(c))
-    return _selected(headers, keys).select(*cols)
+    return headers.filter(change_window(as_of)).select(*cols)
 
 
 def extract_items(items: DataFrame, keys: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ def selection_keys(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame
 
 
 def extract_headers_job(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
-    return extract_headers(tables["sad_general_segment"], selection_keys(tables, as_of))
+    return extract_headers(tables["sad_general_segment"], as_of)
 
 
 def extract_items_job(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
@@ -197,22 +198,21 @@ def extract_item_blocks_job(tables: Mapping[str, DataFrame], as_of: dt.date) ->
 
 # Output table of each extract, in publication order.
 EXTRACT_TABLES = {
-    "sad_general_segment": (extract_headers, "sad_general_segment", "instanceid"),
-    "sad_item": (extract_items, "sad_item", "instanceid"),
-    "sad_tax": (extract_all_columns, "sad_tax", "instanceid"),
-    "sad_containers": (extract_all_columns, "sad_containers", "instanceid"),
-    "sad_containers_line": (extract_all_columns, "sad_containers_line", "instanceid"),
-    "sad_relief": (extract_all_columns, "sad_relief", "instanceid"),
-    "sad_supplementary_unit": (extract_units, "sad_supplementary_unit", "instanceid"),
-    "sad_item_blk": (extract_item_blocks, "sad_itm_blk", "instance_id"),
+    "sad_general_segment": extract_headers_job,
+    "sad_item": extract_items_job,
+    "sad_tax": extract_taxes_job,
+    "sad_containers": extract_containers_job,
+    "sad_containers_line": extract_container_lines_job,
+    "sad_relief": extract_reliefs_job,
+    "sad_supplementary_unit": extract_units_job,
+    "sad_item_blk": extract_item_blocks_job,
 }
 
 
 def publish_extract(tables: Mapping[str, DataFrame], table: str, as_of: dt.date) -> DataFrame:
     """Build extract ``table`` for ``as_of`` and replace it in the
     publication dataset; returns the published rows."""
-    fn, source, _key = EXTRACT_TABLES[table]
-    return publish(fn(tables[source], selection_keys(tables, as_of)), table, as_of)
+    return publish(EXTRACT_TABLES[table](tables, as_of), table, as_of)
 
 
 def run_extract_headers(spark: SparkSession, root: str) -> DataFrame:
@@ -233,23 +233,23 @@ def run_extract_units(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_change_set(tables: Mapping[str, DataFrame], as_of: dt.date, target: str,
                        version: str | None = None) -> DataFrame:
-    """Write the eight extracts from one persisted selection of header keys.
+    """Write the eight extracts and switch readers to all of them at once.
 
-    The keys are computed once and written (with the run's version) before
-    any extract, so all eight tables are cut by the same selection, and a
-    rerun after a stop rebuilds the same tables.  Each run writes fresh
-    version folders, so readers never see a table being rewritten.  Returns
-    one row per extract: the output table and its row count.
+    The header extract is written first and its identifiers select the rows
+    of the seven child tables, so every extracted child has its header.  A
+    stop before the switch leaves the previous eight tables in place.
+    Returns one row per extract: the output table and its row count.
     """
     spark = tables["sad_general_segment"].sparkSession
     version = version or run_version(as_of)
-    keys_path = replace_table(change_window_keys(tables["sad_general_segment"], as_of), target,
-                              "_change_window_keys", version)
-    keys = spark.read.parquet(keys_path)
-    counts = []
-    for table, (fn, source, _key) in EXTRACT_TABLES.items():
-        path = replace_table(fn(tables[source], keys), target, table, version)
-        counts.append((table, spark.read.parquet(path).count()))
+    paths, counts = {}, []
+    for table, job in EXTRACT_TABLES.items():
+        paths[table] = write_version(job(tables, as_of), target, table, version)
+        written = spark.read.parquet(paths[table])
+        if table == "sad_general_segment":
+            tables = ChainMap({"change_window_keys": written.select("instanceid")}, tables)
+        counts.append((table, written.count()))
+    switch_tables(spark, target, paths)
     return spark.createDataFrame(counts, "table string, rows bigint")
 
 

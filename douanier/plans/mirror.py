@@ -12,14 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from douanier.operators.joins import broadcast_if_small
 from douanier.plans.extracts import extract_headers_job
 from douanier.session import run_date, shared_dir
-from douanier.sources.sinks import is_published, read_published, replace_table
+from douanier.sources.sinks import published_path, replace_table
 from douanier.sources.tables import Tables
 
 MIRROR_TABLE = "sad_general_segment_mirror"
@@ -27,28 +25,21 @@ MIRROR_TABLE = "sad_general_segment_mirror"
 
 def merge_into_mirror(mirror: DataFrame, extract: DataFrame, key: str = "instanceid") -> DataFrame:
     """Every extract row, plus every mirror row whose key is not in the
-    extract (an anti join on the key, then a union).
-
-    When the extract's keys are few enough (checked by counting them) they
-    are broadcast, so the mirror is read once and not shuffled; pass a
-    materialised extract so the count does not recompute it.
-    """
-    kept = mirror.join(broadcast_if_small(extract.select(key)), key, "left_anti")
+    extract (an anti join on the key, then a union)."""
+    kept = mirror.join(extract.select(key), key, "left_anti")
     return extract.unionByName(kept.select(*extract.columns))
 
 
 def apply_extract(spark: SparkSession, target: str, extract: DataFrame, version: str) -> DataFrame:
     """Upsert ``extract`` into the mirror under ``target`` and return the
     new mirror.  Every application writes a fresh version folder (never the
-    one it reads) before the pointer moves, so a stop leaves the previous
+    one it reads) before readers switch to it, so a stop leaves the previous
     mirror intact and a rerun gives the same rows."""
-    if is_published(spark, target, MIRROR_TABLE):
-        mirror = read_published(spark, target, MIRROR_TABLE)
-    else:  # no mirror yet: start empty
-        mirror = spark.createDataFrame([], extract.schema)
+    current = published_path(spark, target, MIRROR_TABLE)
+    mirror = spark.read.parquet(current) if current else spark.createDataFrame([], extract.schema)
     shared_dir(spark)
     merged = merge_into_mirror(mirror, extract.checkpoint())
-    path = replace_table(merged, target, MIRROR_TABLE, f"{version}-{uuid.uuid4().hex[:12]}")
+    path = replace_table(merged, target, MIRROR_TABLE, version)
     return spark.read.parquet(path)
 
 

@@ -31,8 +31,7 @@ def publication_jobs() -> dict[str, Job]:
         "dau_secours": lambda t, d: declarations.recent_declarations(t["sad_general_segment"], d),
         "sad_chassis": lambda t, d: declarations.chassis_register(t["sad_general_segment"], t["sad_chassis"]),
     }
-    for table, (fn, source, _key) in extracts.EXTRACT_TABLES.items():
-        jobs[table] = (lambda fn_, src_: lambda t, d: fn_(t[src_], extracts.selection_keys(t, d)))(fn, source)
+    jobs.update(extracts.EXTRACT_TABLES)
     for key, spec in snapshots.SNAPSHOTS.items():
         jobs[spec.table] = _snapshot_job(key)
     return jobs

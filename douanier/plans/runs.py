@@ -11,17 +11,24 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 import os
 import uuid
 from collections import ChainMap
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from douanier.plans.extracts import change_window_keys
 from douanier.sources.run_artifacts import MANIFEST_FILE, RESULTS_FILE, read_run_artifacts
-from douanier.sources.sinks import replace_table
+from douanier.sources.sinks import switch_tables, write_text, write_version
+
+log = logging.getLogger(__name__)
+
+# Tables that a refresh builds at the same time.
+PARALLEL_TABLES = 4
 
 PUBLISH_PATH_PREFIX = "/api/automation/v1.0/datasets/"
 PUBLISH_PATH_SUFFIX = "/publish/"
@@ -40,30 +47,19 @@ def publish_queue(artifacts: DataFrame) -> DataFrame:
     return artifacts.select("run_id", "unique_id", decision.alias("decision"), path.alias("path"))
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 def write_run_artifacts(spark: SparkSession, archive: str, run_id: str,
-                        outcomes: list[tuple[str, str]], dataset_ids: Mapping[str, str]) -> str:
-    """Record a run's model outcomes ``(table, status)`` in the archive.
+                        outcomes: list[tuple[str, str, str | None]], dataset_ids: Mapping[str, str]) -> str:
+    """Record a run's outcomes ``(table, status, message)`` in the archive.
 
     These are two small documents (one entry per table of the run), written
     through the cluster file system.
     """
     folder = os.path.join(archive, run_id)
-    results = {"results": [{"unique_id": t, "status": s} for t, s in outcomes]}
+    results = {"results": [{"unique_id": t, "status": s, "message": m} for t, s, m in outcomes]}
     nodes = {t: {"config": {"meta": ({"api_trigger_param": dataset_ids[t]}
-                                     if t in dataset_ids else {})}} for t, _ in outcomes}
-    _write_text(spark, os.path.join(folder, RESULTS_FILE), json.dumps(results))
-    _write_text(spark, os.path.join(folder, MANIFEST_FILE), json.dumps({"nodes": nodes}))
+                                     if t in dataset_ids else {})}} for t, _, _ in outcomes}
+    write_text(spark, os.path.join(folder, RESULTS_FILE), json.dumps(results))
+    write_text(spark, os.path.join(folder, MANIFEST_FILE), json.dumps({"nodes": nodes}))
     return folder
 
 
@@ -73,29 +69,35 @@ def daily_refresh_run(tables: Mapping[str, DataFrame], as_of: dt.date,
                       run_id: str | None = None) -> DataFrame:
     """Build and replace every publication table, then queue publications.
 
-    ``builds`` maps each output table to its job.  A table whose build or
-    write fails is recorded with status ``error`` and is not published; the
-    other tables go on.  Returns one row per table: its row count (NULL on
-    error), status, publication decision and path.
+    ``builds`` maps each output table to its job; ``PARALLEL_TABLES`` of them
+    run at a time.  A table whose build or write fails is recorded with status
+    ``error`` and the reason, and keeps its previous content; the others are
+    switched together.  Returns one row per table: its row count (NULL on
+    error), status, publication decision and path, and the reason of an error.
     """
     spark = tables["sad_general_segment"].sparkSession
     run_id = run_id or f"{as_of.isoformat()}-{uuid.uuid4().hex[:8]}"
     # One persisted selection of header keys for all change extracts.
-    keys = change_window_keys(tables["sad_general_segment"], as_of)
-    keys_path = replace_table(keys, target, "_change_window_keys", run_id)
+    keys_path = write_version(change_window_keys(tables["sad_general_segment"], as_of), target,
+                              "_change_window_keys", run_id)
     tables = ChainMap({"change_window_keys": spark.read.parquet(keys_path)}, tables)
-    outcomes, counts = [], []
-    for table, build in builds.items():
+
+    def attempt(table: str) -> tuple[str, str | None, int | None, str | None]:
         try:
-            path = replace_table(build(tables, as_of), target, table, run_id)
-            counts.append((table, spark.read.parquet(path).count()))
-            outcomes.append((table, "success"))
-        except Exception:  # one failed table must not stop the others
-            counts.append((table, None))
-            outcomes.append((table, "error"))
+            path = write_version(builds[table](tables, as_of), target, table, run_id)
+            return table, path, spark.read.parquet(path).count(), None
+        except Exception as error:  # one failed table must not stop the others
+            log.exception("table %s failed", table)
+            return table, None, None, f"{type(error).__name__}: {error}"
+
+    with ThreadPoolExecutor(PARALLEL_TABLES) as pool:
+        done = list(pool.map(attempt, builds))
+    switch_tables(spark, target, {table: path for table, path, _, _ in done if path})
+    outcomes = [(table, "success" if path else "error", reason) for table, path, _, reason in done]
     write_run_artifacts(spark, archive, run_id, outcomes, dataset_ids)
     queue = publish_queue(read_run_artifacts(spark, archive).filter(F.col("run_id") == run_id))
-    status = spark.createDataFrame(outcomes, "unique_id string, status string")
-    rows = spark.createDataFrame(counts, "unique_id string, rows bigint")
-    return status.join(rows, "unique_id").join(queue, "unique_id", "left") \
-        .select(F.col("unique_id").alias("table"), "rows", "status", "decision", "path")
+    rows = spark.createDataFrame(
+        [(table, "success" if path else "error", n, reason) for table, path, n, reason in done],
+        "unique_id string, status string, rows bigint, reason string")
+    return rows.join(queue, "unique_id", "left") \
+        .select(F.col("unique_id").alias("table"), "rows", "status", "decision", "path", "reason")

@@ -31,8 +31,6 @@ from douanier.session import run_date
 from douanier.sources.sinks import publish
 from douanier.sources.tables import Tables
 
-HS_COLUMNS_TAIL = ["modify_time", "flg_rem"]
-
 
 @dataclass(frozen=True)
 class SnapshotSpec:

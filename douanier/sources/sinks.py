@@ -1,26 +1,28 @@
 """Replacing publication tables.
 
-A publication table is fully rebuilt on every run.  A plain Parquet overwrite
-is not atomic (readers may see a half-written folder, and a failed run leaves
-nothing), so each run writes a fresh version folder and only then moves a
-small pointer to it.  Readers follow the pointer, so they see either the old
-or the new table, never a mix.  Rerunning a stopped run writes the same rows
-again into its own version folder: the result does not depend on how often a
-run was attempted.
+A publication table is fully rebuilt on every run.  Each run writes a fresh
+version folder that no reader follows yet.  One small file then names the new
+folder of every table the run replaces; it is written under a temporary name
+and renamed, so it appears whole or not at all, and older files stay.  Readers
+follow the newest file that names their table: they see the old or the new
+table, never a mix, and tables switched together change together.  A run that
+stops before the rename leaves the old tables in place.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import re
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from douanier.session import shared_dir
 
-POINTER = "_current"
+SWITCHES = "_switches"
 
 # Session settings naming the publication and quarantine folders.
 PUBLISH_DIR_CONF = "douanier.publishDir"
@@ -31,38 +33,85 @@ def _safe(name: str) -> str:
     return re.sub(r"[^A-Za-z0-9_.=-]", "_", name)
 
 
-def version_path(target: str, name: str, version: str) -> str:
-    return os.path.join(target, name, "versions", _safe(version))
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop path and file system of ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def replace_table(df: DataFrame, target: str, name: str, version: str) -> str:
-    """Write ``df`` as the new content of table ``name`` under ``target``.
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text through the cluster's file system."""
+    p, fs = _file_system(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    p, fs = _file_system(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def _switch_names(spark: SparkSession, target: str) -> list[str]:
+    """Names of the finished switches under ``target``, newest first."""
+    p, fs = _file_system(spark, os.path.join(target, SWITCHES))
+    if not fs.exists(p):
+        return []
+    names = [f.getPath().getName() for f in fs.listStatus(p)]
+    return sorted((n for n in names if n.endswith(".json")), reverse=True)
+
+
+def write_version(df: DataFrame, target: str, name: str, version: str) -> str:
+    """Write ``df`` to a fresh folder of table ``name`` and return the folder.
 
-    ``version`` identifies the run (for instance the as-of date and a run id);
-    writing the same version twice overwrites that version only.  Returns the
-    folder that now holds the table.
+    ``version`` (for instance the as-of date) starts the folder's name.
+    Readers do not see the folder before ``switch_tables`` names it.
     """
-    spark = df.sparkSession
-    path = version_path(target, name, version)
-    df.write.mode("overwrite").parquet(path)
-    pointer = os.path.join(target, name, POINTER)
-    spark.createDataFrame([(path,)], "path string").coalesce(1) \
-        .write.mode("overwrite").text(pointer)
+    path = os.path.join(target, name, "versions", f"{_safe(version)}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return path
+
+
+def switch_tables(spark: SparkSession, target: str, paths: Mapping[str, str]) -> None:
+    """Make readers of all the named tables follow the given folders at once."""
+    newest = next(iter(_switch_names(spark, target)), "0-")
+    name = f"{int(newest.split('-')[0]) + 1:012d}-{uuid.uuid4().hex[:12]}"
+    hidden = os.path.join(target, SWITCHES, f"{name}.unfinished")
+    write_text(spark, hidden, json.dumps(dict(paths)))
+    source, fs = _file_system(spark, hidden)
+    finished, _ = _file_system(spark, os.path.join(target, SWITCHES, f"{name}.json"))
+    if not fs.rename(source, finished):
+        raise OSError(f"could not rename {source} to {finished}")
+
+
+def replace_table(df: DataFrame, target: str, name: str, version: str) -> str:
+    """Write ``df`` as the new content of table ``name`` under ``target`` and
+    return the folder that now holds the table."""
+    path = write_version(df, target, name, version)
+    switch_tables(df.sparkSession, target, {name: path})
     return path
 
 
-def is_published(spark: SparkSession, target: str, name: str) -> bool:
-    """Whether table ``name`` under ``target`` has a current version."""
-    jvm = spark.sparkContext._jvm
-    pointer = jvm.org.apache.hadoop.fs.Path(os.path.join(target, name, POINTER))
-    fs = pointer.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(pointer))
+def published_path(spark: SparkSession, target: str, name: str) -> str | None:
+    """Folder that holds table ``name`` now; None if it was never published."""
+    for switch in _switch_names(spark, target):
+        paths = json.loads(_read_text(spark, os.path.join(target, SWITCHES, switch)))
+        if name in paths:
+            return paths[name]
+    return None
 
 
 def read_published(spark: SparkSession, target: str, name: str) -> DataFrame:
     """Read the current version of a publication table."""
-    pointer = os.path.join(target, name, POINTER)
-    path = spark.read.text(pointer).head()[0]
+    path = published_path(spark, target, name)
+    if path is None:
+        raise LookupError(f"table {name} is not published under {target}")
     return spark.read.parquet(path)
 
 

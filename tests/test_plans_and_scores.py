@@ -46,6 +46,10 @@ def test_no_cartesian_and_python_only_for_nfkc(spark):
         assert python == (1 if name == "extract_items" else 0), name
 
 
+def test_header_extract_needs_no_join(spark):
+    assert "Join" not in _plan(JOBS["extract_headers"](spark, scale_dir("sf0.001")))
+
+
 def test_late_headers_meet_their_day_bounds_by_broadcast(spark):
     plan = _plan(declarations.run_late_loaded_headers(spark, scale_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
@@ -86,3 +90,21 @@ def test_undervalued_items_are_flagged(spark):
     scores = {r["instanceid"]: r for r in declarations.valuation_anomaly_scores(t).collect()}
     assert {i for i, r in scores.items() if r["flagged"]} == {17, 42}
     assert all(abs(r["expected_unit_value"] - 10.3) < 0.5 for r in scores.values())
+
+
+def test_low_declarants_and_missing_values_are_not_excused(spark):
+    # Made-up declarations at about 10 per kg.  Declarant LOW always declares a
+    # tenth, ONCE does so in its only item; 101 has no value, 102 no weight.
+    heads, items = [], []
+    for i in range(1, 103):
+        who = "LOW" if i <= 12 else "ONCE" if i == 13 else f"D{i % 4}"
+        heads.append({"instanceid": i, "dec_cod": who, "ide_typ_sad": "IM"})
+        value = D(100 + i % 7) if i <= 13 else D(1000 + i % 7 * 10)
+        items.append({"instanceid": i, "key_itm_nbr": 1, "tar_hsc_nb1": "61091000", "gds_org_cty": "CN",
+                      "vit_cif": D(0) if i == 101 else value, "vit_wgt_net": None if i == 102 else D(100)})
+    t = tables(spark, sad_general_segment=heads, sad_item=items)
+    scores = {r["instanceid"]: r for r in declarations.valuation_anomaly_scores(t).collect()}
+    assert len(scores) == 102
+    assert {i for i, r in scores.items() if r["flagged"]} == {*range(1, 14), 101}
+    assert (scores[101]["score"], scores[101]["reason"]) == (None, "no declared value")
+    assert (scores[102]["score"], scores[102]["reason"]) == (None, "no net weight")
