@@ -140,28 +140,32 @@ def monthly_revenue(tables: Mapping[str, DataFrame], *,
     is_l = F.col("basis") == "L"
     is_q = F.col("basis") == "Q"
     vol = F.col("is_volume")
-    # No string min/max state: the aggregation stays hash-based (a string
-    # max would force a sort of every line before the shuffle).
-    aggs = [
-        F.sum(F.when(is_l & ~vol, F.col("amount"))).alias("sum_l"),
-        F.sum(F.when(is_q & ~vol, F.col("amount"))).alias("sum_q"),
+    # The lines are summed per group and unit code with numeric state only, so
+    # that step hashes and never sorts; the few sums are then added up and the
+    # greatest unit code of each group is taken from them.
+    sums, units_of = [], []
+    flags = [
         F.max((is_l & ~vol).cast("int")).alias("has_l"),
         F.max((is_q & ~vol).cast("int")).alias("has_q"),
         F.max((is_l & vol).cast("int")).alias("has_vol_l"),
         F.max((is_q & vol).cast("int")).alias("has_vol_q"),
     ]
+    for a, kind in (("sum_l", is_l), ("sum_q", is_q)):
+        sums.append(F.sum(F.when(kind & ~vol, F.col("amount"))).alias(a))
     for p in products:
         qty_p = F.when(F.col("product") == p, F.col("qty")).otherwise(F.lit(0).cast("decimal(18,3)"))
-        # Greatest unit code: the set of codes of a group is bounded by the
-        # unit code list, and a set keeps the aggregation hash-based.
-        unit_p = F.when(is_l & vol & (F.col("product") == p), F.col("unit"))
-        aggs += [
+        units_of.append(F.when(is_l & vol & (F.col("product") == p), F.col("unit")).alias(f"uc_{p}"))
+        sums += [
             F.sum(F.when(is_l & vol, qty_p)).alias(f"vl_{p}"),
             F.sum(F.when(is_q & vol, qty_p)).alias(f"vq_{p}"),
-            F.array_max(F.collect_set(unit_p)).alias(f"uc_{p}"),
         ]
     keys = ["annee", "mois", "code", "unmatched_basis"]
-    grouped = based.groupBy(*keys).agg(*aggs) \
+    per_unit = based.groupBy(*keys, *units_of).agg(*flags, *sums)
+    unit_names = [f"uc_{p}" for p in products]
+    added = [c for c in per_unit.columns if c not in keys and c not in unit_names]
+    grouped = per_unit.groupBy(*keys).agg(
+        *[(F.max(c) if c.startswith("has_") else F.sum(c).cast(per_unit.schema[c].dataType)).alias(c) for c in added],
+        *[F.array_max(F.collect_set(c)).alias(c) for c in unit_names]) \
         .filter((F.col("has_l") == 1) | (F.col("has_q") == 1))
 
     # Volumes join on the assessed side's keys: they need an assessed row
