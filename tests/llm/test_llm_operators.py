@@ -62,6 +62,14 @@ def test_lines_on_many_sites_go(spark):
     assert (got[60], got[61], got[62]) == ((None, 0), ("", 0), ("", 1))
 
 
+def test_short_lines_and_few_of_many_sites_do_not_count(spark):
+    rows = [(i, f"s{i % 40}", "And so.\nAll rights reserved by us" if i < 40 else f"own {i}") for i in range(500)]
+    rows += [(500 + i, f"t{i}", "Seen on twelve sites only" if i < 12 else "") for i in range(260)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r.doc_id: r.text for r in site_lines.remove_boilerplate(df).collect()}
+    assert got == {i: "And so." if i < 40 else t for i, _, t in rows}
+
+
 def test_edited_passages_are_found():
     passage = " ".join(WORDS[:40])
     edited = passage.replace("w7x", "w7y").replace("w20x ", "").upper()
