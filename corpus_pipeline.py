@@ -22,12 +22,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the lines that many sites share.  A document that
-    consisted of such lines alone goes; one that was empty before stays."""
-    cleaned = site_lines.remove_boilerplate(docs)
-    left = cleaned.filter((F.col("removed_lines") == 0) | (F.trim("text") != ""))
+    """All documents, without the lines that many sites share.  A document that
+    consists mostly of such lines stays whole, so that of a text that many sites
+    copied the next stage can keep one."""
+    cleaned = site_lines.remove_boilerplate(docs, most=0.5)
     changed = F.col("removed_lines") > 0
-    return left.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))) \
+    return cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))) \
         .select(*docs.columns)
 
 

@@ -68,13 +68,20 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES, text: str = "
     return written(sure.select("line_hash").unionByName(exact.select("line_hash")), "boilerplate")
 
 
+def _size(text):
+    """Characters other than white space."""
+    return F.length(F.translate(text, " \t\r\n", ""))
+
+
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, text: str = "text",
-                       site: str = "source") -> DataFrame:
+                       site: str = "source", most: float = 1.0) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, plus ``removed_lines``.
 
     The other lines keep their order and bytes.  NULL and empty texts stay as
-    they are; a text of boilerplate alone becomes ''.  Every row stays, repeated
-    ones too; a column already named ``removed_lines`` is replaced.
+    they are; a text of boilerplate alone becomes ''.  A text that would lose more
+    than the share ``most`` of its characters stays whole: it is rather a text that
+    many sites copied.  Every row stays, repeated ones too; a column already named
+    ``removed_lines`` is replaced.
     """
     columns = [c for c in docs.columns if c.lower() != "removed_lines"]
     found = boilerplate_lines(docs, min_sites, text, site)
@@ -85,8 +92,11 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, text: str =
     marked = docs.select(*[f"`{c}`" for c in columns], F.xxhash64(text).alias("_text_hash")) \
         .join(hits, "_text_hash", "left")
     kept = F.filter(_lines(F.col(text)), lambda line: ~F.array_contains("_drop", _line_hash(line)))
-    gone = F.when(F.col("_drop").isNull(), 0).otherwise(F.size(_lines(F.col(text))) - F.size(kept))
-    cleaned = F.when(F.col("_drop").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+    whole = F.col("_drop").isNull()
+    if most < 1:
+        whole = whole | (_size(F.array_join(kept, "\n")) < (1 - most) * _size(F.col(text)))
+    gone = F.when(whole, 0).otherwise(F.size(_lines(F.col(text))) - F.size(kept))
+    cleaned = F.when(whole, F.col(text)).otherwise(F.array_join(kept, "\n"))
     return marked.select(*[cleaned.alias(c) if c == text else F.col(f"`{c}`") for c in columns],
                          gone.cast("long").alias("removed_lines"))
 

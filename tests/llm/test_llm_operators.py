@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from douanier.llm import arc, bpe, contamination, grid_join, near_text, site_lines, toxicity, url_rules
 
 WORDS = [f"w{i}x" for i in range(400)]
@@ -70,6 +71,17 @@ def test_short_lines_and_few_of_many_sites_do_not_count(spark):
     assert got == {i: "And so." if i < 40 else t for i, _, t in rows}
 
 
+def test_one_of_a_text_on_many_sites_is_left(spark):
+    copied = "\n".join(" ".join(WORDS[i:i + 10]) for i in range(0, 100, 10))
+    rows = [(i, f"s{i}", copied + f"\nown {i}" * (i % 2), 0) for i in range(12)]
+    rows += [(12 + i, f"s{i}", " ".join(WORDS[100 + 20 * i:120 + 20 * i]) + "\nAll rights reserved by us", 0) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, n_chars int")
+    left = corpus_pipeline.drop_shared_lines(spark, docs, "")
+    assert left.count() == 24
+    got = {r.doc_id: r.text for r in corpus_pipeline.keep_one_of_near_copies(spark, left, "").collect()}
+    assert got == {0: copied} | {i: t.split("\n")[0] for i, _, t, _ in rows[12:]}
+
+
 def test_edited_passages_are_found():
     passage = " ".join(WORDS[:40])
     edited = passage.replace("w7x", "w7y").replace("w20x ", "").upper()
