@@ -56,8 +56,9 @@ class ForcedBoundaryEncoder:
                      if p["type"] == "Split")
         self.words = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
         self.symbols = byte_symbols()
+        self.tokens = {i: t for t, i in (self.vocab | self.special).items()}
         self.fragments: dict[tuple[str, ...], list[str]] = {}
-        self.solved: dict[str, tuple[bytes, str]] = {}
+        self.solved: dict[str, bytes] = {}
 
     def fragment(self, symbols: tuple[str, ...]) -> list[str]:
         """Merge the symbols of one fragment, lowest rank first, leftmost on ties."""
@@ -85,16 +86,15 @@ class ForcedBoundaryEncoder:
         self.fragments[symbols] = found
         return found
 
-    def word(self, word: str) -> tuple[bytes, str]:
-        """Packed ids and space-separated tokens of one word."""
+    def word(self, word: str) -> bytes:
+        """Packed ids of one word."""
         text = [self.symbols[b] for b in word.encode("utf-8")]
         cuts = [0, *(i for i in range(1, len(text)) if (text[i - 1], text[i]) not in self.inner), len(text)]
         text[-1] += self.end
         tokens = [t for a, b in zip(cuts, cuts[1:]) for t in self.fragment(tuple(text[a:b]))]
-        ids = np.array([self.vocab[t] for t in tokens], dtype="<u4").tobytes()
-        return ids, " ".join(tokens)
+        return np.array([self.vocab[t] for t in tokens], dtype="<u4").tobytes()
 
-    def plain(self, text: str) -> list[tuple[bytes, str]]:
+    def plain(self, text: str) -> list[bytes]:
         # Lower-casing goes letter by letter, without the special final sigma.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         solved, out = self.solved, []
@@ -105,23 +105,27 @@ class ForcedBoundaryEncoder:
             out.append(hit)
         return out
 
-    def encode(self, text: str) -> tuple[bytes, str]:
-        """Ids as little-endian unsigned 32-bit integers, and the decoded text."""
+    def encode(self, text: str) -> bytes:
+        """Ids as little-endian unsigned 32-bit integers."""
         if len(self.solved) > MEMORY_WORDS:
             self.solved.clear()
             self.fragments.clear()
-        pieces: list[tuple[bytes, str]] = []
+        pieces: list[bytes] = []
         for part in self.special_split.split(text) if "<|" in text else [text]:
             if part in self.special:
-                pieces.append((self.special[part].to_bytes(4, "little"), part))
+                pieces.append(self.special[part].to_bytes(4, "little"))
             elif part:
                 pieces.extend(self.plain(part))
-        return b"".join([p[0] for p in pieces]), " ".join([p[1] for p in pieces])
+        return b"".join(pieces)
+
+    def decode(self, ids: bytes) -> str:
+        """The tokens of packed ids, space-separated.  An unknown id is an error."""
+        return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """Add ``token_ids`` (binary, little-endian unsigned 32-bit), ``n_tokens``
-    and ``decoded`` (the vocabulary's tokens, space-separated) to each row.
+    and ``decoded`` (the ids turned back into tokens, space-separated) to each row.
 
     NULL and empty texts have no tokens and decode to ''.  Other columns pass
     through; columns with one of the three names are replaced.  ``vocabulary``
@@ -132,13 +136,33 @@ def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text") -> Da
 
     def prepare():
         encoder = ForcedBoundaryEncoder(SparkFiles.get(name))
-        return lambda texts: list(zip(*map(encoder.encode, texts)))
+
+        def compute(texts: list[str]) -> list:
+            ids = [encoder.encode(t) for t in texts]
+            return [ids, [encoder.decode(i) for i in ids]]
+
+        return compute
 
     fields = [T.StructField("token_ids", T.BinaryType()), T.StructField("decoded", T.StringType())]
     return with_text_columns(docs.drop("n_tokens"), text, fields, prepare) \
         .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
+def decode_documents(docs: DataFrame, vocabulary: str, token_ids: str = "token_ids") -> DataFrame:
+    """Add ``decoded`` to rows that hold ids as ``encode_documents`` packs them.
+
+    NULL and empty ids decode to ''; a column already named ``decoded`` is replaced.
+    """
+    docs.sparkSession.sparkContext.addFile(vocabulary)
+    name = os.path.basename(vocabulary)
+
+    def prepare():
+        encoder = ForcedBoundaryEncoder(SparkFiles.get(name))
+        return lambda packed: [[encoder.decode(ids or b"") for ids in packed]]
+
+    return with_text_columns(docs, token_ids, [T.StructField("decoded", T.StringType())], prepare)
+
+
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 

@@ -26,6 +26,15 @@ def test_encoding_equals_the_tokenizer_library(spark):
         assert row.decoded == library.decode(want, skip_special_tokens=False)
 
 
+def test_stored_ids_decode(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = bpe.ForcedBoundaryEncoder(path)
+    ids = [encoder.vocab["the</w>"], encoder.special["<|endoftext|>"], encoder.vocab["a</w>"]]
+    rows = [(0, np.array(ids, "<u4").tobytes()), (1, b""), (2, None)]
+    got = bpe.decode_documents(spark.createDataFrame(rows, "doc_id long, token_ids binary"), path).collect()
+    assert {r.doc_id: r.decoded for r in got} == {0: "the</w> <|endoftext|> a</w>", 1: "", 2: ""}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 16))
