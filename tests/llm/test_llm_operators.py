@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from douanier.llm import arc, bpe, contamination, grid_join, near_text, site_lines, toxicity, url_rules
+from douanier.llm import arc, bpe, contamination, grid_join, near_text, secret_findings, site_lines, toxicity, url_rules
 
 WORDS = [f"w{i}x" for i in range(400)]
 
@@ -112,6 +112,16 @@ def test_classifier_separates_held_out_texts():
     assert (z[:50] > 0).mean() > 0.9 and (z[50:] > 0).mean() < 0.1
 
 
+def test_short_secrets_are_candidates(spark):
+    # The passwords and tokens are made up for this test.
+    texts = ["my password = hunter2 und 9807915762804490", "x secret: abc 9807915762804490", "a PASSWORD=Swordfish, b",
+             'und so token = "04dbebab91ab85687d33" x', "the key to it", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r.doc_id, r.place, r.candidate) for r in secret_findings.candidates(docs).collect())
+    assert got == [(0, 0, "hunter2"), (0, 1, "9807915762804490"), (1, 0, "abc"), (1, 1, "9807915762804490"),
+                   (2, 0, "PASSWORD=Swordfish,"), (3, 0, '"04dbebab91ab85687d33"')]
+
+
 def test_archive_round_trip(spark, tmp_path):
     body = b"a\r\n\r\nWARC/1.1\r\n\r\nb\xff"
     v1 = b"http://x/ 1.2.3.4 20010203040506 text/html %d\n" % len(body) + body
