@@ -19,6 +19,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +41,8 @@ TASK_WORDS = 1_000_000
 # End of a piece, and what else separates words.
 _MARKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n\n\n\n\n\n\n\n\n ")
 _BREAK = 1
+# Lower half of a key.
+WORD = 0xFFFFFFFF
 
 
 def spot(first, second=0):
@@ -100,6 +103,13 @@ class PhraseTrie:
             yield container
 
 
+def _numbered(numbers: dict, values: pa.Array) -> np.ndarray:
+    """The number of every value; new values get the next ones."""
+    coded = values.dictionary_encode()
+    known = coded.dictionary.to_pylist()
+    return np.fromiter(map(numbers.__getitem__, known), np.int64, len(known))[coded.indices.to_numpy()]
+
+
 class PhraseCounter:
     """Counts the phrases of one task's texts and hands them out as sorted runs of
     (lang, phrase, count).  Keys hold two symbols: words, or pairs of words."""
@@ -117,25 +127,23 @@ class PhraseCounter:
         self.hashes = np.zeros(0, np.int64)
         self.tries: dict[tuple[str, int], PhraseTrie] = {}
 
-    def _runs(self, keep: int) -> Iterator[list[tuple[str, str, int]]]:
-        words, pairs = list(self.words), list(self.pairs)
-
-        def text(key: int, n: int) -> bytes:
-            head, tail = key >> 32, key & 0xFFFFFFFF
-            if n == 1:
-                return words[head]
-            if n == 2:
-                return words[head] + b" " + words[tail]
-            pair = pairs[head]
-            start = words[pair >> 32] + b" " + words[pair & 0xFFFFFFFF] + b" "
-            if n == 3:
-                return start + words[tail]
-            pair = pairs[tail]
-            return start + words[pair >> 32] + b" " + words[pair & 0xFFFFFFFF]
-
+    def _runs(self, keep: int) -> Iterator[pa.RecordBatch]:
+        words = pa.array(self.words, pa.binary()).cast(pa.string())
+        place = np.empty(len(words), np.int64)
+        place[pc.sort_indices(words)] = np.arange(len(words))
+        pairs = np.fromiter(self.pairs, np.int64, len(self.pairs))
         for (lang, n), trie in self.tries.items():
             for container in trie.spill(keep // len(self.tries)):
-                yield sorted((lang, text(k, n).decode("utf-8", "replace"), c) for k, c in container.items())
+                keys = np.fromiter(container, np.int64, len(container))
+                symbols = [keys >> 32, keys & WORD][:n]
+                if n > 2:
+                    head, tail = pairs[symbols[0]], symbols[1]
+                    symbols = [head >> 32, head & WORD, *([tail] if n == 3 else [pairs[tail] >> 32, pairs[tail] & WORD])]
+                order = np.lexsort([place[s] for s in reversed(symbols)])
+                phrase = pc.binary_join_element_wise(*[words.take(pa.array(s[order])) for s in symbols], " ")
+                counts = np.fromiter(container.values(), np.int64, len(container))[order]
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()), phrase, pa.array(counts)],
+                                                 names=["lang", "phrase", "f"])
 
     def _slices(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         data = b"\n".join((t or "").encode("utf-8", "replace") for t in texts).lower().translate(_MARKS) + b"\n"
@@ -147,12 +155,12 @@ class PhraseCounter:
             yield data[start:end]
             start = end
 
-    def add(self, lang: str, texts: Iterable[str | None]) -> Iterator[list[tuple[str, str, int]]]:
+    def add(self, lang: str, texts: Iterable[str | None]) -> Iterator[pa.RecordBatch]:
         """Count texts of one language; yields the runs that memory had no room for."""
         before = np.zeros(0, np.int64)
         for part in self._slices(texts):
-            tokens = part.replace(b"\n", b" \n ").split(b" ")
-            ids = np.fromiter(map(self.words.__getitem__, tokens), np.int64, len(tokens))
+            tokens = pc.split_pattern(pa.array([part.replace(b"\n", b" \n ")], pa.binary()), b" ").values
+            ids = _numbered(self.words, tokens)
             if len(self.hashes) < len(self.words):
                 new = list(self.words)[len(self.hashes):]
                 self.hashes = np.concatenate([self.hashes, np.fromiter(map(crc32, new), np.int64, len(new))])
@@ -197,14 +205,11 @@ class PhraseCounter:
             elif n == 2:
                 keys = ids[at] << 32 | ids[at + 1]
             else:
-                tail = ids[at + 2] if n == 3 else self._symbols(pairs[at + 2])
-                keys = self._symbols(pairs[at]) << 32 | tail
+                tail = ids[at + 2] if n == 3 else _numbered(self.pairs, pa.array(pairs[at + 2]))
+                keys = _numbered(self.pairs, pa.array(pairs[at])) << 32 | tail
             self.tries.setdefault((lang, n), PhraseTrie()).add(keys)
 
-    def _symbols(self, pairs: np.ndarray) -> np.ndarray:
-        return np.fromiter(map(self.pairs.__getitem__, pairs.tolist()), np.int64, len(pairs))
-
-    def finish(self) -> Iterator[list[tuple[str, str, int]]]:
+    def finish(self) -> Iterator[pa.RecordBatch]:
         yield from self._runs(-1)
         self._forget()
 
@@ -216,17 +221,13 @@ def _counted(docs: DataFrame, lengths: tuple[int, ...], likely: np.ndarray | Non
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PhraseCounter(lengths, None if bits is None else np.unpackbits(bits, count=SPOTS).view(bool))
 
-        def rows(run: list[tuple[str, str, int]]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*run), (pa.string(), pa.string(), pa.int64()))],
-                                              names=["lang", "phrase", "f"])
-
         for batch in batches:
             texts: dict[str, list[str | None]] = {}
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 texts.setdefault(lang, []).append(text)
             for lang, part in texts.items():
-                yield from map(rows, counter.add(lang, part))
-        yield from map(rows, filter(None, counter.finish()))
+                yield from counter.add(lang, part)
+        yield from counter.finish()
 
     runs = docs.mapInArrow(run, "lang string, phrase string, f long")
     prefix = F.substring_index("phrase", " ", 2)

@@ -68,8 +68,9 @@ def test_counts_survive_short_slices_and_little_memory():
             counter = PhraseCounter(lengths, None, **limits)
             for runs in (counter.add("en", texts), counter.finish()):
                 for run in runs:
-                    assert run == sorted(run)
-                    for _, phrase, count in run:
+                    phrases = [p.split(" ") for p in run["phrase"].to_pylist()]
+                    assert phrases == sorted(phrases)
+                    for phrase, count in zip(run["phrase"].to_pylist(), run["f"].to_pylist()):
                         total[phrase] += count
     assert whole == cut and len(whole) > 1000
 
