@@ -10,13 +10,20 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+# Parquet datasets that hold the rows of several small or alike source tables; the
+# column ``tab`` names a row's own table.
+COMBINED = ("ref_tab", "sad_detail")
+
+
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one named table of the source dataset."""
     return spark.read.parquet(table_path(root, name))
@@ -26,7 +33,8 @@ class Tables(Mapping):
     """Lazy mapping from table name to DataFrame over one root folder.
 
     Jobs take ``Mapping[str, DataFrame]``; this mapping reads a table the
-    first time a job asks for it.  Extra DataFrames (for instance tables
+    first time a job asks for it.  A table without a dataset of its own is
+    looked up in the combined ones.  Extra DataFrames (for instance tables
     built upstream) can be supplied through ``overrides``.
     """
 
@@ -38,13 +46,23 @@ class Tables(Mapping):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            path = table_path(self.root, name)
-            try:
-                self._frames[name] = self.spark.read.parquet(path)
-            except Exception as exc:  # analysis error: missing table
-                raise KeyError(name) from exc
+            self._frames[name] = self._read(name)
         return self._frames[name]
 
+    def _read(self, name: str) -> DataFrame:
+        try:
+            return scan_table(self.spark, self.root, name)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        if name not in COMBINED:
+            for combined in COMBINED:
+                if combined in self:
+                    rows = self[combined].filter(F.col("tab") == name)
+                    if not rows.isEmpty():
+                        return rows.drop("tab")
+        raise KeyError(name)
+
     def __iter__(self) -> Iterator[str]:
         return iter(self._frames)
 

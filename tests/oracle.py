@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["sad_general_segment", "sad_item", "sad_tax", "sad_global_taxes",
           "sad_supplementary_unit", "sad_chassis", "csh_cre", "csh_cre_mvt", "gty_cmp",
-          "csh_gty_mvt", "untartab", "unnottab"]
+          "csh_gty_mvt", "untartab", "unnottab", "csh_opr", "ref_tab", "sad_detail", "run_artifacts"]
 
 
 def _norm(v):
