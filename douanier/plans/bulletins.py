@@ -114,7 +114,7 @@ def selection_criteria_yield(tables: Mapping[str, DataFrame]) -> DataFrame:
     Hits are counted per criterion and declaration before they meet the headers.
     """
     heads = tables["sad_general_segment"].select("instanceid", F.col("ide_pst_dat").isNotNull().cast("long").alias("amended"))
-    hits = tables["sad_itm_blk"].filter(F.col("cri_cod").isNotNull()).groupBy("cri_cod", "instanceid") \
+    hits = tables["sad_itm_blk"].filter(F.col("cri_cod").isNotNull()).groupBy("cri_cod", F.col("instance_id").alias("instanceid")) \
         .agg(F.countDistinct("key_itm_nbr").alias("items")).join(heads, "instanceid", "left") \
         .groupBy("cri_cod").agg(F.sum("items").alias("items"), F.count("amended").alias("declarations"), F.sum("amended").alias("amended"))
     criteria = None

@@ -15,15 +15,18 @@ import logging
 import os
 import uuid
 from collections import ChainMap
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from douanier.plans.extracts import change_window_keys
+from douanier.plans.extracts import EXTRACT_TABLES, change_window_keys
+from douanier.plans.publication import publication_jobs
+from douanier.session import run_date, shared_dir
 from douanier.sources.run_artifacts import MANIFEST_FILE, RESULTS_FILE, read_run_artifacts
-from douanier.sources.sinks import switch_tables, write_text, write_version
+from douanier.sources.sinks import publication_dir, switch_tables, write_text, write_version
+from douanier.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -66,13 +69,15 @@ def write_run_artifacts(spark: SparkSession, archive: str, run_id: str,
 def daily_refresh_run(tables: Mapping[str, DataFrame], as_of: dt.date,
                       builds: Mapping[str, Callable[[Mapping[str, DataFrame], dt.date], DataFrame]],
                       target: str, archive: str, dataset_ids: Mapping[str, str],
-                      run_id: str | None = None) -> DataFrame:
+                      run_id: str | None = None, together: Collection[str] = tuple(EXTRACT_TABLES)) -> DataFrame:
     """Build and replace every publication table, then queue publications.
 
     ``builds`` maps each output table to its job; ``PARALLEL_TABLES`` of them
     run at a time.  A table whose build or write fails is recorded with status
     ``error`` and the reason, and keeps its previous content; the others are
-    switched together.  Returns one row per table: its row count (NULL on
+    switched together.  The tables named by ``together``, the change extracts, refer
+    to each other: if one of them fails, all keep their previous content, and the rest
+    of them have status ``skipped``.  Returns one row per table: its row count (NULL on
     error), status, publication decision and path, and the reason of an error.
     """
     spark = tables["sad_general_segment"].sparkSession
@@ -92,12 +97,27 @@ def daily_refresh_run(tables: Mapping[str, DataFrame], as_of: dt.date,
 
     with ThreadPoolExecutor(PARALLEL_TABLES) as pool:
         done = list(pool.map(attempt, builds))
-    switch_tables(spark, target, {table: path for table, path, _, _ in done if path})
-    outcomes = [(table, "success" if path else "error", reason) for table, path, _, reason in done]
+    broken = [table for table, path, _, _ in done if not path and table in together]
+    outcomes, counts = [], []
+    for table, path, rows, reason in done:
+        status = "success" if path else "error"
+        if path and broken and table in together:
+            path, rows, status, reason = None, None, "skipped", f"not replaced without {', '.join(broken)}"
+        outcomes.append((table, status, reason))
+        counts.append((table, path, rows))
+    switch_tables(spark, target, {table: path for table, path, _ in counts if path})
     write_run_artifacts(spark, archive, run_id, outcomes, dataset_ids)
     queue = publish_queue(read_run_artifacts(spark, archive).filter(F.col("run_id") == run_id))
     rows = spark.createDataFrame(
-        [(table, "success" if path else "error", n, reason) for table, path, n, reason in done],
+        [(table, status, n, reason) for (table, status, reason), (_, _, n) in zip(outcomes, counts)],
         "unique_id string, status string, rows bigint, reason string")
     return rows.join(queue, "unique_id", "left") \
         .select(F.col("unique_id").alias("table"), "rows", "status", "decision", "path", "reason")
+
+
+def run_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Build and replace all publication tables for the run date; each is published
+    under a dataset id equal to its name."""
+    jobs = publication_jobs()
+    archive = shared_dir(spark, "run-archives", uuid.uuid4().hex)
+    return daily_refresh_run(Tables(spark, root), run_date(spark), jobs, publication_dir(spark), archive, {name: name for name in jobs})

@@ -19,10 +19,19 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-# Parquet datasets that hold the rows of several small or alike source tables; the
-# column ``tab`` names a row's own table.
+# Parquet datasets that hold the rows of several source tables; the column ``tab`` names
+# a row's own table.
 COMBINED = ("ref_tab", "sad_detail")
 
+# Own columns of the tables that share a dataset and are published with all of them.
+OWN_COLUMNS = {
+    "sad_containers": ["instanceid", "key_ctn_rnk", "ctn_nbr", "ctn_typ", "ctn_wgt"],
+    "sad_containers_line": ["instanceid", "key_ctn_rnk", "key_itm_nbr", "pck_nbr"],
+    "sad_relief": ["instanceid", "key_itm_nbr", "rel_cod", "tax_cod", "rel_amt"],
+    "sad_itm_blk": ["instanceid AS instance_id", "dec_ref_yer", "ide_cuo_cod", "dec_cod", "dec_ref_nbr", "key_itm_nbr",
+                    "col_adm", "cri_cod", "cri_typ"],
+}
+
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one named table of the source dataset."""
@@ -60,7 +69,7 @@ class Tables(Mapping):
                 if combined in self:
                     rows = self[combined].filter(F.col("tab") == name)
                     if not rows.isEmpty():
-                        return rows.drop("tab")
+                        return rows.selectExpr(*OWN_COLUMNS.get(name, [c for c in rows.columns if c != "tab"]))
         raise KeyError(name)
 
     def __iter__(self) -> Iterator[str]:

@@ -92,3 +92,23 @@ def test_refresh_reports_why_a_table_failed(spark, tmp_path):
     assert {r.run_id for r in read_run_artifacts(spark, str(tmp_path / "runs")).collect()} == {run_id}
     with open(tmp_path / "runs" / run_id / "run_results.json", encoding="utf-8") as f:
         assert len(json.load(f)["results"]) == 2
+
+
+def test_children_are_not_published_without_their_headers(spark, tmp_path):
+    def day(i, headers_fail):
+        t = tables(spark, sad_general_segment=[{"instanceid": i, "ide_reg_dat": AS_OF}])
+
+        def headers(t, d):
+            if headers_fail:
+                raise ValueError("no headers")
+            return t["sad_general_segment"].select("instanceid")
+
+        builds = {"sad_general_segment": headers, "sad_item": lambda t, d: t["change_window_keys"],
+                  "report": lambda t, d: t["sad_general_segment"].select("instanceid")}
+        rows = runs.daily_refresh_run(t, AS_OF, builds, str(tmp_path / "out"), str(tmp_path / "runs"), {n: n for n in builds})
+        return {r.table: (r.status, r.decision, r.rows) for r in rows.collect()}
+
+    assert set(day(1, False).values()) == {("success", "publish", 1)}
+    assert day(2, True) == {"sad_general_segment": ("error", "skip_status", None), "sad_item": ("skipped", "skip_status", None),
+                            "report": ("success", "publish", 1)}
+    assert [_rows(spark, str(tmp_path / "out"), n) for n in ("sad_general_segment", "sad_item", "report")] == [[(1,)], [(1,)], [(2,)]]
