@@ -6,9 +6,11 @@ a pair is dropped once the posterior probability that its similarity reaches
 the threshold falls below the chosen miss probability.  Survivors are confirmed
 on their full shingle sets.
 
-A band's bucket is first joined as a star around one of its classes, which
-links a large group with as many pairs as it has members.  Only classes that
-the stars left apart are then compared with each other.
+A band's bucket is joined as stars: its most central classes, the least changed
+copies of a text, meet all others, which links a large group with about as many
+pairs as it has members.  What the stars leave apart is compared further only where
+enough of a set is found in other groups at all, so a class whose own changes
+already rule out every link costs nothing more.  No link is lost by that.
 """
 
 from __future__ import annotations
@@ -33,7 +35,10 @@ BATCH = 16
 MISS_PROBABILITY = 1e-6
 # Similarity 75 / 100, compared in whole numbers.
 PERCENT = 75
-STAR_ROUNDS = 2
+# Central classes of a bucket that meet all others, by round.
+HUBS = (1, 8)
+# Bit maps of 64 places for a class's shingles; more of them bound better what two share.
+MAPS = 8
 
 _RANDOM = np.random.default_rng(7)
 _FACTOR = _RANDOM.integers(1, 2 ** 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -170,41 +175,73 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     bands = classes.select("node", F.posexplode(F.array(*[
         F.xxhash64(F.substring("signature", 1 + i * width, width), F.lit(i))
         for i in range(HASHES // BAND_ROWS)])).alias("band", "bucket")).select("bucket", "node")
-    shared = bands.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")) \
-        .filter("low < high").select("bucket")
-    bands = written(bands.join(shared, "bucket"), "buckets")
+    shared = bands.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    bands = bands.join(shared, "bucket")
+    # The least changed copy of a text shares the most and fullest buckets.
+    central = bands.groupBy("node").agg(F.sum("size").alias("weight"))
+    bands = written(bands.select("bucket", "node").join(central, "node"), "buckets")
+
+    def shingles_of(nodes: DataFrame, packed: bool = False) -> DataFrame:
+        """Shingle set of each class, from one of its texts."""
+        wanted = classes.join(nodes, "node").select("node", "text_hash")
+        texts = docs.join(wanted, "text_hash").select("node", "text").dropDuplicates(["node"])
+        if packed:
+            return with_text_columns(texts, "text", [T.StructField("shingles", T.BinaryType())],
+                                     lambda: lambda texts: [[s.tobytes() for s in shingle_sets(texts)]])
+        return with_text_columns(texts, "text", [T.StructField("tokens", T.ArrayType(T.LongType()))],
+                                 lambda: lambda texts: [[s.view(np.int64) for s in shingle_sets(texts)]])
 
     def confirm(pairs: DataFrame) -> DataFrame:
         alike = written(_pairs_kept(_with_sides(pairs.distinct(), classes, "signature"), _alike), "alike")
-        ends = alike.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-        wanted = classes.join(ends, "node").select("node", "text_hash")
-        texts = docs.join(wanted, "text_hash").select("node", "text").dropDuplicates(["node"])
-        sets = with_text_columns(texts, "text", [T.StructField("shingles", T.BinaryType())],
-                                 lambda: lambda texts: [[s.tobytes() for s in shingle_sets(texts)]])
+        sets = shingles_of(alike.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), packed=True)
         return written(_pairs_kept(_with_sides(alike, written(sets, "shingle-sets"), "shingles"), _confirmed), "links")
 
-    def grouped(links: DataFrame) -> DataFrame:
-        return connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
-
-    links = None
-    labelled = bands.withColumn("component", F.col("node"))
-    for turn in range(STAR_ROUNDS + 1):
-        apart = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                               F.min(F.col("node").bitwiseXOR(F.xxhash64("bucket", F.lit(turn)))).alias("hub")) \
-            .filter("low < high").select("bucket", F.col("hub").bitwiseXOR(F.xxhash64("bucket", F.lit(turn))).alias("hub"))
-        if turn < STAR_ROUNDS:
-            pairs = labelled.join(apart, "bucket").filter("node != hub") \
-                .select(F.least("node", "hub").alias("src"), F.greatest("node", "hub").alias("dst"))
-        else:
-            rest = written(labelled.join(apart.select("bucket"), "bucket"), "apart")
-            other = rest.select("bucket", F.col("node").alias("dst"), F.col("component").alias("other"))
-            pairs = rest.withColumnRenamed("node", "src").join(other, "bucket") \
-                .filter("src < dst and component != other").select("src", "dst")
-        found = confirm(pairs)
+    def grouped(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Components, and the buckets that still hold several of them."""
+        groups = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
+        labelled = bands.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        apart = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+        return groups, written(labelled.join(apart.select("bucket"), "bucket"), "apart")
+
+    def paired(a: DataFrame, b: DataFrame) -> DataFrame:
+        return a.join(b, "bucket").filter("component != other").select(F.least("node", "peer").alias("src"), F.greatest("node", "peer").alias("dst"))
+
+    links, apart = None, bands.withColumn("component", F.col("node"))
+    for count in HUBS:
+        slot = F.pmod(F.xxhash64("node"), F.lit(count))
+        hubs = apart.groupBy("bucket").agg(F.array(*[
+            F.max(F.when(slot == i, F.struct("weight", "node", "component"))) for i in range(count)]).alias("hubs")) \
+            .select("bucket", F.explode("hubs").alias("hub")).select("bucket", F.col("hub.node").alias("peer"), F.col("hub.component").alias("other"))
+        found = confirm(paired(apart, hubs))
         links = found if links is None else links.unionByName(found)
-        groups = grouped(links)
-        labelled = bands.join(groups, "node", "left") \
-            .select("bucket", "node", F.coalesce("component", "node").alias("component"))
+        groups, apart = grouped(links)
+
+    # Shingles that other groups hold too, and a bit map of them, bound what two
+    # classes can share.
+    left = apart.select("node", "component").distinct()
+    tokens = written(left.join(shingles_of(left.select("node")), "node").select("node", "component", F.explode("tokens").alias("token")), "tokens")
+    elsewhere = tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    known = F.col("low").isNotNull()
+    bit = F.expr("shiftleft(1L, cast(pmod(shiftright(token, 8), 64) as int))")
+    sizes = tokens.join(elsewhere, "token", "left").groupBy("node").agg(
+        F.count("*").alias("size"), F.count("low").alias("common"),
+        *[F.coalesce(F.bit_or(F.when(known & (F.pmod("token", F.lit(MAPS)) == i), bit)), F.lit(0)).alias(f"map{i}") for i in range(MAPS)]) \
+        .filter(100 * F.col("common") >= PERCENT * F.col("size"))
+    open_ends = written(apart.join(sizes, "node"), "open-ends")
+    # Pairs inside a bucket's main group need no look.
+    main = open_ends.groupBy("bucket").agg(F.max_by("component", F.struct("weight", "node")).alias("main"))
+    facts = ["size", "common", *[f"map{i}" for i in range(MAPS)]]
+    others = open_ends.join(main, "bucket").filter("component != main").select(
+        "bucket", F.col("node").alias("peer"), F.col("component").alias("other"), *[F.col(c).alias(f"peer_{c}") for c in facts])
+
+    def most_shared(a: str, b: str):
+        """A shingle of one class is not in the other if that has none with its bit."""
+        return F.col(f"{a}common") - sum((F.bit_count(F.col(f"{a}map{i}").bitwiseAND(F.bitwise_not(f"{b}map{i}"))) for i in range(MAPS)), F.lit(0))
+
+    possible = (100 + PERCENT) * F.least(most_shared("", "peer_"), most_shared("peer_", "")) >= PERCENT * (F.col("size") + F.col("peer_size"))
+    rest = open_ends.join(others, "bucket").filter(possible).filter("component != other") \
+        .select(F.least("node", "peer").alias("src"), F.greatest("node", "peer").alias("dst"))
+    groups, _ = grouped(links.unionByName(confirm(rest)))
     members = classes.join(groups, "node").select("node", "component", "least")
     least = members.groupBy("component").agg(F.min("least").alias("component_id"))
     linked = members.join(least, "component").select("node", "component_id")
