@@ -112,7 +112,7 @@ def _numbered(numbers: dict, values: pa.Array) -> np.ndarray:
 
 class PhraseCounter:
     """Counts the phrases of one task's texts and hands them out as sorted runs of
-    (lang, phrase, count).  Keys hold two symbols: words, or pairs of words."""
+    (lang, prefix, rest, f), where the prefix is up to two words.  Keys hold two symbols: words, or pairs of words."""
 
     def __init__(self, lengths: tuple[int, ...], likely: np.ndarray | None,
                  task_entries: int = TASK_ENTRIES, task_words: int = TASK_WORDS, slice_bytes: int = SLICE_BYTES):
@@ -140,10 +140,12 @@ class PhraseCounter:
                     head, tail = pairs[symbols[0]], symbols[1]
                     symbols = [head >> 32, head & WORD, *([tail] if n == 3 else [pairs[tail] >> 32, pairs[tail] & WORD])]
                 order = np.lexsort([place[s] for s in reversed(symbols)])
-                phrase = pc.binary_join_element_wise(*[words.take(pa.array(s[order])) for s in symbols], " ")
+                text = [words.take(pa.array(s[order])) for s in symbols]
+                rest = pc.binary_join_element_wise(*text[2:], " ") if n > 2 else pa.nulls(len(keys), pa.string())
                 counts = np.fromiter(container.values(), np.int64, len(container))[order]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()), phrase, pa.array(counts)],
-                                                 names=["lang", "phrase", "f"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(keys), pa.string()), pc.binary_join_element_wise(*text[:2], " "), rest, pa.array(counts)],
+                    names=["lang", "prefix", "rest", "f"])
 
     def _slices(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         data = b"\n".join((t or "").encode("utf-8", "replace") for t in texts).lower().translate(_MARKS) + b"\n"
@@ -229,10 +231,9 @@ def _counted(docs: DataFrame, lengths: tuple[int, ...], likely: np.ndarray | Non
                 yield from counter.add(lang, part)
         yield from counter.finish()
 
-    runs = docs.mapInArrow(run, "lang string, phrase string, f long")
-    prefix = F.substring_index("phrase", " ", 2)
-    return runs.withColumn("prefix", prefix).repartition("lang", "prefix") \
-        .groupBy("lang", "prefix", "phrase").agg(F.sum("f").alias("f")).drop("prefix")
+    runs = docs.mapInArrow(run, "lang string, prefix string, rest string, f long")
+    return runs.repartition("lang", "prefix").groupBy("lang", "prefix", "rest").agg(F.sum("f").alias("f")) \
+        .select("lang", F.concat_ws(" ", "prefix", "rest").alias("phrase"), "f")
 
 
 def _likely(frequent: DataFrame) -> np.ndarray:

@@ -68,10 +68,11 @@ def test_counts_survive_short_slices_and_little_memory():
             counter = PhraseCounter(lengths, None, **limits)
             for runs in (counter.add("en", texts), counter.finish()):
                 for run in runs:
-                    phrases = [p.split(" ") for p in run["phrase"].to_pylist()]
+                    phrases = [p.split(" ") + (r.split(" ") if r else [])
+                               for p, r in zip(run["prefix"].to_pylist(), run["rest"].to_pylist())]
                     assert phrases == sorted(phrases)
-                    for phrase, count in zip(run["phrase"].to_pylist(), run["f"].to_pylist()):
-                        total[phrase] += count
+                    for phrase, count in zip(phrases, run["f"].to_pylist()):
+                        total[" ".join(phrase)] += count
     assert whole == cut and len(whole) > 1000
 
 
