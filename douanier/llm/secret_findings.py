@@ -50,16 +50,23 @@ def with_features(found: DataFrame) -> DataFrame:
         "named": F.lower(F.concat("before", c)).rlike("passw|secret|token|key").cast("double")})
 
 
-def train_forest(findings: DataFrame) -> RandomForestClassificationModel:
-    """Fit the forest on candidates with a column ``label`` (1.0 secret, 0.0 not)."""
-    share = min(1.0, FIT_FINDINGS / max(1, findings.count()))
+def train_forest(findings: DataFrame) -> RandomForestClassificationModel | None:
+    """Fit the forest on candidates with a column ``label`` (1.0 secret, 0.0 not).
+    Without a labelled secret there is nothing to learn, and no forest."""
+    count, secrets = findings.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    if not secrets:
+        return None
+    share = min(1.0, FIT_FINDINGS / count)
     kept = F.pmod(F.xxhash64("doc_id", "place"), F.lit(1_000_000)) < int(share * 1_000_000)
     data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(findings.filter(kept)))
     return RandomForestClassifier(numTrees=20, maxDepth=6, seed=5).fit(data.select("features", "label"))
 
 
-def judge_findings(found: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
-    """Candidates that the forest takes for secrets, with their probability."""
+def judge_findings(found: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
+    """Candidates that the forest takes for secrets, with their probability; none
+    without a forest."""
+    if forest is None:
+        return found.withColumn("probability", F.lit(None).cast("double")).filter(F.lit(False))
     data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(found))
     return forest.transform(data).select(
         *found.columns, F.element_at(vector_to_array("probability"), 2).alias("probability")).filter("probability >= 0.5")

@@ -38,8 +38,13 @@ def _lines(text):
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
+def _trimmed(line):
+    """A line without white space at its ends, the carriage return of a CRLF text included."""
+    return F.btrim(line, F.lit(" \t\r\x0b\x0c"))
+
+
 def _line_hash(line):
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_trimmed(line))
 
 
 def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES, text: str = "text",
@@ -52,7 +57,7 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES, text: str = "
     placed = docs.filter(F.col(site).isNotNull())
     all_sites, all_docs = placed.agg(F.count_distinct(F.col(site).cast("string")), F.count("*")).first()
     least = max(min_sites, math.ceil(SITE_SHARE * all_sites))
-    own_lines = F.array_distinct(F.transform(_lines(F.col(text)), F.trim))
+    own_lines = F.array_distinct(F.transform(_lines(F.col(text)), _trimmed))
     lines = placed.select(F.col(site).cast("string").alias("site"), F.explode(own_lines).alias("line")) \
         .filter("line != ''") \
         .select(_line_hash(F.col("line")).alias("line_hash"), "site", F.col("line").rlike(ENOUGH_WORDS).alias("long"))
