@@ -33,10 +33,12 @@ INSIDE_PERCENT = 80
 
 # Bits of the table of frequent parts: a prime near 2 ** 26, 8 MB.
 SPOTS = 67_108_859
-SLICE_BYTES = 4_000_000
+# What a task keeps at once: rows and bytes being read, counts, and different words.
+STEP_ROWS = 1000
+SLICE_BYTES = 2_000_000
 BURST_ENTRIES = 200_000
-TASK_ENTRIES = 1_500_000
-TASK_WORDS = 1_000_000
+TASK_ENTRIES = 800_000
+TASK_WORDS = 500_000
 
 # End of a piece, and what else separates words.
 _MARKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n\n\n\n\n\n\n\n\n ")
@@ -224,11 +226,13 @@ def _counted(docs: DataFrame, lengths: tuple[int, ...], likely: np.ndarray | Non
         counter = PhraseCounter(lengths, None if bits is None else np.unpackbits(bits, count=SPOTS).view(bool))
 
         for batch in batches:
-            texts: dict[str, list[str | None]] = {}
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                texts.setdefault(lang, []).append(text)
-            for lang, part in texts.items():
-                yield from counter.add(lang, part)
+            # A few rows at a time, so that their texts are not all in memory as text, bytes and words.
+            for start in range(0, batch.num_rows, STEP_ROWS):
+                part, texts = batch.slice(start, STEP_ROWS), {}
+                for lang, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    texts.setdefault(lang, []).append(text)
+                for lang, own in texts.items():
+                    yield from counter.add(lang, own)
         yield from counter.finish()
 
     runs = docs.mapInArrow(run, "lang string, prefix string, rest string, f long")
