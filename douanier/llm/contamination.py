@@ -21,6 +21,8 @@ Q = 8
 EDIT_SHARE = 0.1
 # Bytes of benchmark text matched in one pass over the documents.
 BLOCK_BYTES = 16_000_000
+# Shared q-grams looked at together.
+SHARED_GRAMS = 4_000_000
 _SLOT_BITS = 22
 
 
@@ -55,20 +57,25 @@ def banded_alignment(pattern: np.ndarray, region: np.ndarray, budget: int) -> tu
     """Fewest edits that turn ``pattern`` into some stretch of ``region``, and
     where that stretch ends; None above ``budget``.
 
-    ``region`` is the band's own stretch of text, so its length exceeds the
-    pattern's by a few budgets only.  One row per pattern character.
+    One row per pattern character.  A row holds the diagonals that an alignment
+    within ``budget`` can touch, wherever in ``region`` it starts.
     """
-    steps = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, dtype=np.int64)
-    for i, c in enumerate(pattern, 1):
-        best = np.empty_like(row)
-        best[0] = i
-        best[1:] = np.minimum(row[:-1] + (region != c), row[1:] + 1)
-        row = np.minimum.accumulate(best - steps) + steps
-        if row.min() > budget:
+    slack = len(region) - len(pattern)
+    if slack < -budget:
+        return None
+    steps = np.arange(slack + 3 * budget + 1)
+    text = np.pad(region.astype(np.int16), (budget, 2 * budget), constant_values=-1)
+    row = np.where(steps < budget, len(pattern) + len(region), 0)
+    for i, c in enumerate(pattern.tolist()):
+        best = row + (text[i:i + len(steps)] != c)
+        np.minimum(best[:-1], row[1:] + 1, out=best[:-1])
+        best -= steps
+        row = np.minimum.accumulate(best)
+        row += steps
+        if i % 8 == 7 and row.min() > budget:
             return None
     end = int(row.argmin())
-    return int(row[end]), end
+    return (int(row[end]), len(pattern) + end - budget) if row[end] <= budget else None
 
 
 class PassageIndex:
@@ -90,12 +97,32 @@ class PassageIndex:
         self.present[self.slot(self.code)] = True
         self.budget = np.array([edit_budget(len(p)) for p in self.patterns], dtype=np.int64)
         lengths = np.array([len(p) for p in self.patterns], dtype=np.int64)
+        # Added to diagonals, which are negative where a text starts inside a passage.
+        self.lowest = 2 * int(lengths.max(initial=0)) + 1
         self.bound = np.maximum(1, lengths + 1 - Q * (self.budget + 1))
 
     @staticmethod
     def slot(codes: np.ndarray) -> np.ndarray:
         return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)
 
+    def _regions(self, where: np.ndarray, low: np.ndarray, many: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Regions, as item and diagonal band in one number, and how many places of
+        the text share a q-gram with each."""
+        entry = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+        spot, item = np.repeat(where, many), self.item[entry]
+        # Bands of width 2k + 1 start every k + 1 diagonals, so any k + 1
+        # neighbouring diagonals lie wholly inside one of them.
+        band = (spot - self.at[entry] + self.lowest) // (self.budget[item] + 1)
+        # A q-gram that repeats in the passage counts once for each place of the text.
+        # Its entries stand together, the bands in falling order.
+        key = item << 40 | band
+        fresh = np.ones(len(key), dtype=bool)
+        fresh[1:] = (key[1:] != key[:-1]) | (spot[1:] != spot[:-1])
+        key, spot = key[fresh], spot[fresh]
+        below = np.ones(len(key), dtype=bool)
+        below[:-1] = (key[:-1] - 1 != key[1:]) | (spot[1:] != spot[:-1])
+        return np.unique(np.concatenate([key, key[below] - 1]), return_counts=True)
+
     def search(self, texts: list[str]) -> list[list[tuple[int, int, int, int]]]:
         """(item, start, end, edits) per text; start and end count UTF-8 bytes."""
         found: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
@@ -104,25 +131,17 @@ class PassageIndex:
         where = np.flatnonzero(self.present[self.slot(codes)])
         low = np.searchsorted(self.code, codes[where], "left")
         many = np.searchsorted(self.code, codes[where], "right") - low
-        entry = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
-        spot = np.repeat(where, many)
-        item, diagonal = self.item[entry], spot - self.at[entry]
-        # Bands of width 2k + 1 start every k + 1 diagonals, so any k + 1
-        # neighbouring diagonals lie wholly inside one of them.
-        step = self.budget[item] + 1
-        band = (diagonal + len(data)) // step
-        both = np.concatenate([band, band - 1])
-        keys = np.concatenate([item, item]).astype(np.int64) << 40 | both
-        # A q-gram that repeats in the passage counts once for each place of the text.
-        pairs = np.unique(np.stack([keys, np.concatenate([spot, spot])]), axis=1)[0] \
-            if len(keys) else keys
-        regions, counts = np.unique(pairs, return_counts=True)
+        # A text that repeats a passage's q-grams over and over shares very many: count them in parts.
+        part = np.cumsum(many) // SHARED_GRAMS
+        parts = [self._regions(where[part == p], low[part == p], many[part == p]) for p in np.unique(part)]
+        regions, first = np.unique(np.concatenate([np.empty(0, np.int64), *[r for r, _ in parts]]), return_inverse=True)
+        counts = np.bincount(first, np.concatenate([np.empty(0), *[n for _, n in parts]]), len(regions))
         items = regions >> 40
         passed = counts >= self.bound[items]
         seen: dict[tuple[int, int], int] = {}
         for region, i in zip(regions[passed], items[passed]):
             k, pattern = int(self.budget[i]), self.patterns[i]
-            first = int(region & ((1 << 40) - 1)) * (k + 1) - len(data)
+            first = int(region & ((1 << 40) - 1)) * (k + 1) - self.lowest
             doc = int(np.searchsorted(offsets, min(max(first + len(pattern) // 2, 0), len(data) - 1), "right")) - 1
             a = max(first - k, int(offsets[doc]))
             b = min(first + len(pattern) + 3 * k + 2, int(offsets[doc + 1]) - 1)
