@@ -33,6 +33,8 @@ INSIDE_PERCENT = 80
 
 # Bits of the table of frequent parts: a prime near 2 ** 26, 8 MB.
 SPOTS = 67_108_859
+# Bytes of one of the bitmaps that Spark aggregates.
+BITMAP_BYTES = 4096
 # What a task keeps at once: rows and bytes being read, counts, and different words.
 STEP_ROWS = 1000
 SLICE_BYTES = 2_000_000
@@ -193,11 +195,11 @@ class PhraseCounter:
             for i in range(n):
                 fits &= real[i:i + size]
             if n == 2 and self.likely is not None:
-                known = self.likely[spot(hashes)]
+                known = is_set(self.likely, spot(hashes))
                 fits &= known[:size] & known[1:]
             if n > 2:
                 if pairs is None:
-                    known = self.likely[spot(hashes[:-1], hashes[1:])] if self.likely is not None else real[:-1]
+                    known = is_set(self.likely, spot(hashes[:-1], hashes[1:])) if self.likely is not None else real[:-1]
                     pairs = ids[:-1] << 32 | ids[1:]
                 for i in range(n - 1):
                     fits &= known[i:i + size]
@@ -220,10 +222,8 @@ class PhraseCounter:
 
 def _counted(docs: DataFrame, lengths: tuple[int, ...], likely: np.ndarray | None) -> DataFrame:
     """(lang, phrase, f) of all phrases of the given lengths that may be frequent."""
-    bits = None if likely is None else np.packbits(likely)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PhraseCounter(lengths, None if bits is None else np.unpackbits(bits, count=SPOTS).view(bool))
+        counter = PhraseCounter(lengths, likely)
 
         for batch in batches:
             # A few rows at a time, so that their texts are not all in memory as text, bytes and words.
@@ -241,18 +241,24 @@ def _counted(docs: DataFrame, lengths: tuple[int, ...], likely: np.ndarray | Non
 
 
 def _likely(frequent: DataFrame) -> np.ndarray:
-    """Bit table of the frequent words or pairs; its size does not depend on the data."""
+    """Bit table of the frequent words or pairs, packed; its size does not depend on the data."""
     word = F.split("phrase", " ")
     codes = [F.crc32(F.coalesce(F.get(word, F.lit(i)), F.lit("")).cast("binary")) for i in range(2)]
-    # The CRC-32 of no bytes is 0.
-    spots = frequent.select(spot(*codes).alias("spot")).distinct() \
-        .groupBy(F.shiftright("spot", 12).alias("part")).agg(F.collect_list(F.col("spot").cast("int")).alias("spots"))
-    table = np.zeros(SPOTS, dtype=bool)
-    for row in spots.toLocalIterator():
-        table[row["spots"]] = True
+    # The CRC-32 of no bytes is 0.  Spark numbers the bits of its bitmaps from 1.
+    bit = spot(*codes) + 1
+    maps = frequent.groupBy(F.bitmap_bucket_number(bit).alias("part")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    table = np.zeros(SPOTS // 8 + BITMAP_BYTES, dtype=np.uint8)
+    for part, bits in maps:
+        table[(part - 1) * BITMAP_BYTES:part * BITMAP_BYTES] = np.frombuffer(bits, dtype=np.uint8)
     return table
 
 
+def is_set(table: np.ndarray, spots: np.ndarray) -> np.ndarray:
+    """Whether the packed ``table`` holds the bits."""
+    return (table[spots >> 3] >> (spots & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least_count: int = LEAST_COUNT,
                  per_language: int = PER_LANGUAGE) -> DataFrame:
     """The best phrases of two to four words of each language.
