@@ -100,6 +100,34 @@ def test_edited_passages_are_found():
     assert found[2][0][0] == 5 and found[2][0][3] == 6
 
 
+def test_alignment_equals_a_full_table():
+    def fewest(pattern, region):
+        row = [0] * (len(region) + 1)
+        for i, c in enumerate(pattern, 1):
+            last, row = row, [i]
+            for j, d in enumerate(region, 1):
+                row.append(min(last[j - 1] + (c != d), last[j] + 1, row[-1] + 1))
+        return min(row), row.index(min(row))
+
+    rng = np.random.default_rng(3)
+    within = 0
+    for _ in range(400):
+        pattern = rng.integers(97, 100, rng.integers(10, 40)).astype(np.uint8)
+        copy = np.delete(np.insert(pattern, rng.integers(0, 9), 97), rng.integers(0, 9, 2))
+        region = np.concatenate([rng.integers(97, 100, rng.integers(0, 9)), copy, rng.integers(97, 100, rng.integers(0, 9))]).astype(np.uint8)
+        budget, want = int(rng.integers(0, 5)), fewest(pattern, region)
+        assert contamination.banded_alignment(pattern, region, budget) == (want if want[0] <= budget else None)
+        within += want[0] <= budget
+    assert 50 < within < 400
+
+
+def test_runs_of_one_letter_and_texts_shorter_than_a_passage():
+    index = contamination.PassageIndex([(1, "a" * 300), (2, " ".join(WORDS[:90]))])
+    found = index.search(["a" * 20_000, WORDS[89], " ".join(WORDS[80:90]), "a" * 299])
+    assert len(found[0]) >= 20_000 // 330 and [len(f) for f in found[1:]] == [0, 0, 1]
+    assert {m[0] for m in found[0]} == {1}
+
+
 def test_classifier_separates_held_out_texts():
     rng = np.random.default_rng(1)
 
@@ -135,6 +163,16 @@ def test_archive_round_trip(spark, tmp_path):
     assert hashlib.sha1(b"").hexdigest().startswith("da39a3ee")
 
 
+def test_http_header_of_a_record_is_no_payload():
+    def record(body):
+        return b"http://x/ 1.2.3.4 20010203040506 text/html 404 - - 0 f.arc %d\n" % len(body) + body
+
+    sent = arc.parse_arc(record(b"HTTP/1.0 404 Gone away\r\nServer: a\r\n\r\nbody\r\n\r\nmore"))
+    assert sent["payload"] == b"body\r\n\r\nmore"
+    assert arc.http_header(sent) == b"HTTP/1.0 404 Gone away\r\nServer: a\r\n\r\n"
+    assert arc.http_header(arc.parse_arc(record(b"plain"))).startswith(b"HTTP/1.1 404 Not Found\r\n")
+
+
 def test_longest_rule_wins(spark):
     urls = ["https://A.example.net/en/1", "http://net/x", "http://net", "http://b.org/fr/?q", "nothing", None, "http://planet/"]
     df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
