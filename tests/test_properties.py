@@ -8,6 +8,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from douanier.operators import graph
 from douanier.operators.graph import connected_components
 from douanier.operators.joins import prefix_matches
 from douanier.operators.reshape import global_row_number
@@ -110,6 +111,20 @@ def _union_find_components(edges, nodes):
     return {n: (min(ms), len(ms)) for ms in members.values() for n in ms}
 
 
+def test_components_of_chains_and_hot_nodes(spark, monkeypatch):
+    chain = [(i, i + 1) for i in range(0, 40)]
+    star = [(99, i) for i in range(50, 99, 2)] + [(51, 53), (53, 99)]
+    odd = [(7, 7), (3, 2), (3, 2), (None, 1), (2, None)]
+    nodes = spark.createDataFrame([(i,) for i in [*range(110), 5]], "node long")
+    edges = spark.createDataFrame(chain + star + odd, "src long, dst long")
+    want = {i: 0 if i <= 40 else i for i in range(110)} | {i: 50 for i in [*range(50, 99, 2), 51, 53, 99]}
+    # All nodes joined by a shuffle, only the star's centre broadcast, and all broadcast.
+    for hot_nodes in (1, 4, 1000):
+        monkeypatch.setattr(graph, "HOT_NODES", hot_nodes)
+        rows = graph.connected_components(nodes, edges).collect()
+        assert len(rows) == 110 and {r["node"]: r["component"] for r in rows} == want
+
+
 def test_connected_components_small_graph(spark):
     # A long path (many propagation rounds), a star, and isolated nodes.
     path = [(f"p{i:03d}", f"p{i + 1:03d}") for i in range(40)]
