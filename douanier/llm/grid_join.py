@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from douanier.llm.common import written
-from douanier.operators.graph import connected_components
+from douanier.llm.components import connected_components
 from douanier.sources.tables import scan_table
 
 COSINE = 0.95

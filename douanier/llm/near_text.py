@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from douanier.llm.common import SPACE, joined_bytes, mix64, with_text_columns, written
-from douanier.operators.graph import connected_components
+from douanier.llm.components import connected_components
 from douanier.sources.tables import scan_table
 
 WORDS = 5
