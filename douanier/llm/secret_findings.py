@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 # Any value given to a password, token, secret or key; else up to two
 # neighbouring words without digits, then a run of at least 12 characters that
 # holds a digit.  Neighbouring words give no value to a name, so none is skipped.
+# A hit that could start inside a word could start a letter earlier too, unless the
+# neighbouring word is cut to 40 letters, so other places inside words are not tried;
+# nor are shorter forms of what was read (``+`` after a count), which never fit better.
 CANDIDATE = (r"""(?i:passw|pwd|secret|token|key)[\w.-]{0,40}["']?\s{0,9}[=:]{1,2}>?\s{0,9}[^\s=:>]\S*"""
-             r"|(?:(?:[^\s0-9=:]{1,40}|[=:]{1,2}>?)\s+){0,2}(?=[^\s0-9]*[0-9])\S{12,}")
+             r"|(?:(?<![^\s0-9=:])|(?=[=:]|[^\s0-9=:]{40}\s))"
+             r"(?:(?:[^\s0-9=:]{1,40}+|[=:]{1,2}+>?+)\s++){0,2}+(?=[^\s0-9]*+[0-9])\S{12,}")
 WORDS = ("about", "article", "example", "index", "login", "page", "password", "secret", "search", "token", "www")
 FEATURES = ["length", "digits", "capitals", "hex", "transitions", "covered", "path", "assigned", "named"]
 # Most labelled findings that the forest is fitted on.

@@ -159,6 +159,20 @@ def test_classifier_separates_held_out_texts():
     assert (z[:50] > 0).mean() > 0.9 and (z[50:] > 0).mean() < 0.1
 
 
+def test_candidates_equal_the_plain_pattern(spark, monkeypatch):
+    # All names and values are made up for this test.
+    pieces = ["und", "x" * 39, "x" * 40, "y" * 41, "z" * 90, "a1b", "12ab", "=", "::", "=>", "==>", ":::", "foo=", "=bar", "é", "token",
+              "my_key", "secret:", "9807915762804490", "abc=def456ghi789", "kk" * 30 + "7", "keyed" * 10, "a:b", "hunter2"]
+    rng = np.random.default_rng(8)
+    texts = ["".join(p + str(rng.choice([" ", " ", "  ", "\n", ""])) for p in rng.choice(pieces, 12)) for _ in range(4000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = secret_findings.candidates(docs).collect()
+    monkeypatch.setattr(secret_findings, "CANDIDATE", (
+        r"""(?i:passw|pwd|secret|token|key)[\w.-]{0,40}["']?\s{0,9}[=:]{1,2}>?\s{0,9}[^\s=:>]\S*"""
+        r"|(?:(?:[^\s0-9=:]{1,40}|[=:]{1,2}>?)\s+){0,2}(?=[^\s0-9]*[0-9])\S{12,}"))
+    assert len(got) > 4000 and sorted(got) == sorted(secret_findings.candidates(docs).collect())
+
+
 def test_short_secrets_are_candidates(spark):
     # The passwords and tokens are made up for this test.
     texts = ["my password = hunter2 und 9807915762804490", "x secret: abc 9807915762804490", "a PASSWORD=Swordfish, b",
