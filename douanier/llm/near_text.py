@@ -8,9 +8,10 @@ on their full shingle sets.
 
 A band's bucket is joined as stars: its most central classes, the least changed
 copies of a text, meet all others, which links a large group with about as many
-pairs as it has members.  What the stars leave apart is compared further only where
-enough of a set is found in other groups at all, so a class whose own changes
-already rule out every link costs nothing more.  No link is lost by that.
+pairs as it has members.  What the first stars leave apart is compared further, by more
+stars and then pair by pair, only where enough of a set is found in other groups at
+all, so a class whose own changes already rule out every link costs nothing more.  No
+link is lost by that.
 """
 
 from __future__ import annotations
@@ -196,28 +197,46 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         sets = shingles_of(alike.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), packed=True)
         return written(_pairs_kept(_with_sides(alike, written(sets, "shingle-sets"), "shingles"), _confirmed), "links")
 
-    def grouped(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Components, and the buckets that still hold several of them."""
-        groups = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
-        labelled = bands.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        apart = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        return groups, written(labelled.join(apart.select("bucket"), "bucket"), "apart")
+    def several(rows: DataFrame, name: str) -> DataFrame:
+        """Rows of the buckets that hold more than one component."""
+        apart = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+        return written(rows.join(apart.select("bucket"), "bucket"), name)
+
+    def relabelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        later = groups.select("node", F.col("component").alias("later"))
+        return rows.join(later, "node", "left").withColumn("component", F.coalesce("later", "component")).drop("later")
+
+    def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+        """Groups after further links; whole groups meet, not their members."""
+        ends = links.select("src", "dst", F.explode(F.array("src", "dst")).alias("node")).withColumn("component", F.col("node"))
+        edges = relabelled(ends, groups).groupBy("src", "dst").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+            .select(F.col("low").alias("src"), F.col("high").alias("dst"))
+        wider = connected_components(edges.select(F.explode(F.array("src", "dst")).alias("node")), edges)
+        moved = wider.select(F.col("node").alias("component"), F.col("component").alias("wider"))
+        return written(groups.join(moved, "component", "left").select("node", F.coalesce("wider", "component").alias("component"))
+                       .unionByName(wider.join(groups, "node", "left_anti")), "groups")
+
+    def peers(rows: DataFrame) -> DataFrame:
+        return rows.select("bucket", *[F.col(c).alias(f"peer_{c}") for c in rows.columns if c != "bucket"])
+
+    def hubs(rows: DataFrame, count: int) -> DataFrame:
+        """The most central classes of each bucket."""
+        slot = F.pmod(F.xxhash64("node"), F.lit(count))
+        whole = F.struct("weight", "node", *[c for c in rows.columns if c not in ("bucket", "weight", "node")])
+        return peers(rows.groupBy("bucket").agg(F.array(*[F.max(F.when(slot == i, whole)) for i in range(count)]).alias("hubs"))
+                     .select("bucket", F.explode("hubs").alias("hub")).select("bucket", "hub.*"))
 
-    def paired(a: DataFrame, b: DataFrame) -> DataFrame:
-        return a.join(b, "bucket").filter("component != other").select(F.least("node", "peer").alias("src"), F.greatest("node", "peer").alias("dst"))
+    def paired(rows: DataFrame, others: DataFrame, possible=F.lit(True)) -> DataFrame:
+        return rows.join(others, "bucket").filter("component != peer_component").filter(possible) \
+            .select(F.least("node", "peer_node").alias("src"), F.greatest("node", "peer_node").alias("dst"))
 
-    links, apart = None, bands.withColumn("component", F.col("node"))
-    for count in HUBS:
-        slot = F.pmod(F.xxhash64("node"), F.lit(count))
-        hubs = apart.groupBy("bucket").agg(F.array(*[
-            F.max(F.when(slot == i, F.struct("weight", "node", "component"))) for i in range(count)]).alias("hubs")) \
-            .select("bucket", F.explode("hubs").alias("hub")).select("bucket", F.col("hub.node").alias("peer"), F.col("hub.component").alias("other"))
-        found = confirm(paired(apart, hubs))
-        links = found if links is None else links.unionByName(found)
-        groups, apart = grouped(links)
+    bands = bands.withColumn("component", F.col("node"))
+    links = confirm(paired(bands, hubs(bands, HUBS[0])))
+    groups = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
+    apart = several(relabelled(bands, groups), "apart")
 
     # Shingles that other groups hold too, and a bit map of them, bound what two
-    # classes can share.
+    # classes can share.  Groups only grow later, so the bounds stay true.
     left = apart.select("node", "component").distinct()
     tokens = written(left.join(shingles_of(left.select("node")), "node").select("node", "component", F.explode("tokens").alias("token")), "tokens")
     elsewhere = tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
@@ -227,21 +246,19 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         F.count("*").alias("size"), F.count("low").alias("common"),
         *[F.coalesce(F.bit_or(F.when(known & (F.pmod("token", F.lit(MAPS)) == i), bit)), F.lit(0)).alias(f"map{i}") for i in range(MAPS)]) \
         .filter(100 * F.col("common") >= PERCENT * F.col("size"))
-    open_ends = written(apart.join(sizes, "node"), "open-ends")
-    # Pairs inside a bucket's main group need no look.
-    main = open_ends.groupBy("bucket").agg(F.max_by("component", F.struct("weight", "node")).alias("main"))
-    facts = ["size", "common", *[f"map{i}" for i in range(MAPS)]]
-    others = open_ends.join(main, "bucket").filter("component != main").select(
-        "bucket", F.col("node").alias("peer"), F.col("component").alias("other"), *[F.col(c).alias(f"peer_{c}") for c in facts])
+    open_ends = several(apart.join(sizes, "node"), "open-ends")
 
     def most_shared(a: str, b: str):
         """A shingle of one class is not in the other if that has none with its bit."""
         return F.col(f"{a}common") - sum((F.bit_count(F.col(f"{a}map{i}").bitwiseAND(F.bitwise_not(f"{b}map{i}"))) for i in range(MAPS)), F.lit(0))
 
     possible = (100 + PERCENT) * F.least(most_shared("", "peer_"), most_shared("peer_", "")) >= PERCENT * (F.col("size") + F.col("peer_size"))
-    rest = open_ends.join(others, "bucket").filter(possible).filter("component != other") \
-        .select(F.least("node", "peer").alias("src"), F.greatest("node", "peer").alias("dst"))
-    groups, _ = grouped(links.unionByName(confirm(rest)))
+    groups = merged(groups, confirm(paired(open_ends, hubs(open_ends, HUBS[1]), possible)))
+    open_ends = several(relabelled(open_ends, groups), "still-open-ends")
+    # Pairs inside a bucket's main group need no look.
+    main = open_ends.groupBy("bucket").agg(F.max_by("component", F.struct("weight", "node")).alias("main"))
+    others = open_ends.join(main, "bucket").filter("component != main").drop("main")
+    groups = merged(groups, confirm(paired(open_ends, peers(others), possible)))
     members = classes.join(groups, "node").select("node", "component", "least")
     least = members.groupBy("component").agg(F.min("least").alias("component_id"))
     linked = members.join(least, "component").select("node", "component_id")

@@ -82,6 +82,42 @@ def test_near_copies_group_and_others_stay(spark):
     assert got == {**dict.fromkeys(range(12), 0), 12: 12, 13: 13, 14: 14, 15: 15, 16: 15}
 
 
+def test_chains_of_near_copies_equal_brute_force(spark):
+    rng, texts = np.random.default_rng(5), []
+    for start in range(6):  # made-up texts, each a little changed from the one before
+        words = list(rng.choice(WORDS, 80))
+        for step in range(20):
+            texts.append(" ".join(words))
+            for k in rng.integers(0, 80, 1 + step % 3):
+                words[k] = f"new{start}x{step}"
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    want = list(range(len(texts)))
+    for a, b in [(a, b) for a in want for b in range(a)]:
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            low, high = sorted((want[a], want[b]))
+            want = [low if c == high else c for c in want]
+    assert 6 < len(set(want)) < 60
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_text.near_duplicate_groups(df).collect()}
+    assert got == dict(enumerate(want))
+
+
+def test_texts_whose_own_words_rule_out_links_meet_only_the_first_stars(spark, monkeypatch):
+    met = []
+
+    def noted(pairs, table, value, join=near_text._with_sides):
+        if value == "signature":
+            met.append(pairs.count())
+        return join(pairs, table, value)
+
+    monkeypatch.setattr(near_text, "_with_sides", noted)
+    texts = [" ".join(WORDS[:100] + [f"own{i}x{k}" for k in range(45)]) for i in range(60)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_text.near_duplicate_groups(df).collect()}
+    assert got == {i: i for i in range(60)}
+    assert met[0] > 0 and sum(met[1:]) == 0
+
+
 def test_lines_on_many_sites_go(spark):
     rows = [(i, f"s{i % 12}", f"own {i}\nshared line\n\nend {i}") for i in range(60)]
     rows += [(60, "s0", None), (61, None, ""), (62, "s1", "shared line")]
