@@ -110,7 +110,8 @@ class PhraseTrie:
 def _numbered(numbers: dict, values: pa.Array) -> np.ndarray:
     """The number of every value; new values get the next ones."""
     coded = values.dictionary_encode()
-    known = coded.dictionary.to_pylist()
+    # By way of numpy, which makes a list of Python values much faster than Arrow.
+    known = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
     return np.fromiter(map(numbers.__getitem__, known), np.int64, len(known))[coded.indices.to_numpy()]
 
 
@@ -143,7 +144,9 @@ class PhraseCounter:
                 if n > 2:
                     head, tail = pairs[symbols[0]], symbols[1]
                     symbols = [head >> 32, head & WORD, *([tail] if n == 3 else [pairs[tail] >> 32, pairs[tail] & WORD])]
-                order = np.lexsort([place[s] for s in reversed(symbols)])
+                # Two places make one number, which sorts faster than two columns.
+                ranks = [place[s] for s in symbols] + [0] * (n % 2)
+                order = np.lexsort([a * len(words) + b for a, b in zip(ranks[::2], ranks[1::2])][::-1])
                 text = [words.take(pa.array(s[order])) for s in symbols]
                 rest = pc.binary_join_element_wise(*text[2:], " ") if n > 2 else pa.nulls(len(keys), pa.string())
                 counts = np.fromiter(container.values(), np.int64, len(container))[order]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from douanier.llm.phrases import PhraseCounter, PhraseTrie, collocations
+from douanier.llm.phrases import PhraseCounter, PhraseTrie, _numbered, collocations
 
 
 def brute_force(rows, least, per_language):
@@ -86,3 +88,16 @@ def test_full_containers_burst_without_changing_counts():
     for container in trie.spill(-1):
         total.update(container)
     assert total == Counter(keys.tolist()) and len(trie) == 0
+
+
+def test_numbering_words_takes_less_than_making_arrow_scalars_of_them():
+    words = pa.array([b"word %d" % i for i in range(200_000)], pa.binary())
+    numbers = dict(zip(words.to_pylist(), range(len(words))))
+
+    def seconds(step):
+        start = time.process_time()
+        step()
+        return time.process_time() - start
+
+    assert _numbered(numbers, words).tolist() == list(range(len(words)))
+    assert min(seconds(lambda: _numbered(numbers, words)) for _ in range(5)) < min(seconds(words.to_pylist) for _ in range(5))
