@@ -1,6 +1,6 @@
 """Phrases whose words stand together more often than their parts suggest.
 
-Each task counts phrases in hash containers under a shallow trie: all phrases
+Each task counts phrases in sorted containers under a shallow trie: all phrases
 share one container until the phrases of one head fill it, which then burst into
 containers of their own.  When memory runs short, whole containers leave the task
 as sorted runs, and Spark merges the runs of one prefix in one partition.
@@ -14,7 +14,8 @@ documents; a false hit costs time and never changes a count.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -55,45 +56,74 @@ def spot(first, second=0):
     return (first * 1_640_531 + second * 946_361) % SPOTS
 
 
+class Container(Mapping):
+    """Counts per key, kept as a sorted array of keys and an array of their counts."""
+
+    def __init__(self, names: np.ndarray, counts: np.ndarray):
+        self.names, self.counts = names, counts
+
+    def __len__(self) -> int:
+        return len(self.names)
+
+    def __iter__(self) -> Iterator[int]:
+        return iter(self.names.tolist())
+
+    def __getitem__(self, key: int) -> int:
+        at = np.searchsorted(self.names, key)
+        if at == len(self.names) or self.names[at] != key:
+            raise KeyError(key)
+        return int(self.counts[at])
+
+    def add(self, names: np.ndarray, counts: np.ndarray) -> None:
+        """Add the counts of keys that are sorted and differ."""
+        at = np.searchsorted(self.names, names)
+        known = at < len(self.names)
+        known[known] = self.names[at[known]] == names[known]
+        self.counts[at[known]] += counts[known]
+        new = ~known
+        self.names, self.counts = np.insert(self.names, at[new], names[new]), np.insert(self.counts, at[new], counts[new])
+
+
 class PhraseTrie:
     """Counts per 64-bit key, whose upper half is the phrase's head."""
 
     def __init__(self, burst_entries: int = BURST_ENTRIES):
         self.burst_entries = burst_entries
-        self.shared: dict[int, int] = {}
-        self.own: dict[int, dict[int, int]] = {}
+        self.shared = self._empty()
+        self.own: dict[int, Container] = {}
+
+    @staticmethod
+    def _empty() -> Container:
+        return Container(np.zeros(0, np.int64), np.zeros(0, np.int64))
 
     def __len__(self) -> int:
         return len(self.shared) + sum(map(len, self.own.values()))
 
-    @staticmethod
-    def _count(container: dict[int, int], keys: np.ndarray, counts: np.ndarray) -> None:
-        known, names = container.get, keys.tolist()
-        container.update(zip(names, [known(k, 0) + c for k, c in zip(names, counts.tolist())]))
-
     def add(self, keys: np.ndarray) -> None:
         keys, counts = np.unique(keys, return_counts=True)
         if self.own:
             apart = np.isin(keys >> 32, np.fromiter(self.own, np.int64))
-            heads, starts = np.unique(keys[apart] >> 32, return_index=True)
-            ends = np.append(starts[1:], apart.sum())
-            for head, a, b in zip(heads.tolist(), starts, ends):
-                self._count(self.own[head], keys[apart][a:b], counts[apart][a:b])
+            own_keys, own_counts = keys[apart], counts[apart]
+            heads, starts = np.unique(own_keys >> 32, return_index=True)
+            for head, a, b in zip(heads.tolist(), starts, np.append(starts[1:], len(own_keys))):
+                self.own[head].add(own_keys[a:b], own_counts[a:b])
             keys, counts = keys[~apart], counts[~apart]
-        self._count(self.shared, keys, counts)
+        self.shared.add(keys, counts)
         if len(self.shared) > self.burst_entries:
             self._burst()
 
     def _burst(self) -> None:
         """Heads with many phrases leave the shared container."""
-        keys = np.fromiter(self.shared, np.int64, len(self.shared))
-        heads, sizes = np.unique(keys >> 32, return_counts=True)
-        large = heads[sizes > self.burst_entries // 64]
-        self.own.update((h, {}) for h in large.tolist())
-        for k in keys[np.isin(keys >> 32, large)].tolist():
-            self.own[k >> 32][k] = self.shared.pop(k)
-
-    def spill(self, keep: int) -> Iterator[dict[int, int]]:
+        names, counts = self.shared.names, self.shared.counts
+        heads, starts, sizes = np.unique(names >> 32, return_index=True, return_counts=True)
+        large = sizes > self.burst_entries // 64
+        for head, a, size in zip(heads[large].tolist(), starts[large], sizes[large]):
+            # Copies, so that the shared arrays are given back.
+            self.own[head] = Container(names[a:a + size].copy(), counts[a:a + size].copy())
+        stay = ~np.repeat(large, sizes)
+        self.shared = Container(names[stay], counts[stay])
+
+    def spill(self, keep: int) -> Iterator[Container]:
         """Take out whole containers, the largest first, until ``keep`` entries stay."""
         size = len(self)
         for head in sorted(self.own, key=lambda h: -len(self.own[h])):
@@ -103,7 +133,7 @@ class PhraseTrie:
             size -= len(container)
             yield container
         if size > keep and self.shared:
-            container, self.shared = self.shared, {}
+            container, self.shared = self.shared, self._empty()
             yield container
 
 
@@ -139,19 +169,19 @@ class PhraseCounter:
         pairs = np.fromiter(self.pairs, np.int64, len(self.pairs))
         for (lang, n), trie in self.tries.items():
             for container in trie.spill(keep // len(self.tries)):
-                keys = np.fromiter(container, np.int64, len(container))
+                keys = container.names
                 symbols = [keys >> 32, keys & WORD][:n]
                 if n > 2:
                     head, tail = pairs[symbols[0]], symbols[1]
                     symbols = [head >> 32, head & WORD, *([tail] if n == 3 else [pairs[tail] >> 32, pairs[tail] & WORD])]
                 # Two places make one number, which sorts faster than two columns.
                 ranks = [place[s] for s in symbols] + [0] * (n % 2)
-                order = np.lexsort([a * len(words) + b for a, b in zip(ranks[::2], ranks[1::2])][::-1])
+                ranks = [a * len(words) + b for a, b in zip(ranks[::2], ranks[1::2])]
+                order = np.argsort(ranks[0]) if n < 3 else np.lexsort(ranks[::-1])
                 text = [words.take(pa.array(s[order])) for s in symbols]
                 rest = pc.binary_join_element_wise(*text[2:], " ") if n > 2 else pa.nulls(len(keys), pa.string())
-                counts = np.fromiter(container.values(), np.int64, len(container))[order]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(keys), pa.string()), pc.binary_join_element_wise(*text[:2], " "), rest, pa.array(counts)],
+                    [pa.array([lang] * len(keys), pa.string()), pc.binary_join_element_wise(*text[:2], " "), rest, pa.array(container.counts[order])],
                     names=["lang", "prefix", "rest", "f"])
 
     def _slices(self, texts: Iterable[str | None]) -> Iterator[bytes]:
@@ -170,8 +200,8 @@ class PhraseCounter:
         for part in self._slices(texts):
             tokens = pc.split_pattern(pa.array([part.replace(b"\n", b" \n ")], pa.binary()), b" ").values
             ids = _numbered(self.words, tokens)
-            if len(self.hashes) < len(self.words):
-                new = list(self.words)[len(self.hashes):]
+            if self.likely is not None and len(self.hashes) < len(self.words):
+                new = [*islice(reversed(self.words), len(self.words) - len(self.hashes))][::-1]
                 self.hashes = np.concatenate([self.hashes, np.fromiter(map(crc32, new), np.int64, len(new))])
             ids = np.concatenate([before, ids[ids != 0]])
             self._count(lang, ids, len(before))
@@ -188,7 +218,7 @@ class PhraseCounter:
 
     def _count(self, lang: str, ids: np.ndarray, old: int) -> None:
         """Count the phrases that end after the first ``old`` ids."""
-        real, hashes = ids != _BREAK, self.hashes[ids] if len(ids) else ids
+        real, hashes = ids != _BREAK, self.hashes[ids] if self.likely is not None and len(ids) else ids
         pairs = None
         for n in self.lengths:
             size = len(ids) - n + 1

@@ -90,6 +90,32 @@ def test_full_containers_burst_without_changing_counts():
     assert total == Counter(keys.tolist()) and len(trie) == 0
 
 
+def test_counting_many_phrases_takes_less_than_a_dictionary_of_them():
+    rng = np.random.default_rng(3)
+    parts = [rng.integers(0, 50_000, 100_000) << 32 | rng.integers(0, 50_000, 100_000) for _ in range(5)]
+
+    def seconds(counts, add):
+        start = time.process_time()
+        for part in parts:
+            add(part)
+        return time.process_time() - start, counts
+
+    def by_dictionary():
+        counts = Counter()
+        return seconds(counts, lambda part: counts.update(part.tolist()))
+
+    def by_trie():
+        trie = PhraseTrie()
+        return seconds(trie, trie.add)
+
+    plain, sorted_keys = [by_dictionary() for _ in range(5)], [by_trie() for _ in range(5)]
+    total = Counter()
+    for container in sorted_keys[0][1].spill(-1):
+        total.update(container)
+    assert total == plain[0][1]
+    assert min(s for s, _ in sorted_keys) < min(s for s, _ in plain)
+
+
 def test_numbering_words_takes_less_than_making_arrow_scalars_of_them():
     words = pa.array([b"word %d" % i for i in range(200_000)], pa.binary())
     numbers = dict(zip(words.to_pylist(), range(len(words))))
