op7_near_duplicates: shuffle only the texts and signatures that candidates need

Symptom: the search for near copies shuffled 7.6 times its input at 0.51 GB.
Evidence: four joins each shuffled all texts (563 MB each) to fetch those of at most 26,512 of 236,076 distinct texts; three more did so with all signatures.
Fix: rows are sifted by bitmaps of the wanted keys before these joins. The bitmaps take 8 MB at most at any data size. Results are the same.
Effect: at 0.6 GB of input CPU 785 -> 783 s, shuffle 4.87 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 5.32 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4149 -> 3764 s, shuffle 53.86 -> 21.49 GB, spill 3.37 -> 3.36 GB, read 48.28 -> 53.71 GB, longest task 37 -> 39 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 0.6 GB of input CPU 716 -> 627 s, shuffle 2.24 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.55 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -16,6 +17,9 @@ from douanier.session import shared_dir
 # Characters handed to one vectorised step; a longer text makes a step of its own.
 CHUNK_CHARS = 2_000_000
 
+# Bits that keys are sifted by: a prime near 2 ** 26, 8 MB.
+SIFT_BITS = 67_108_859
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 SPACE = np.zeros(256, dtype=bool)
@@ -32,6 +36,24 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sifted(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Rows whose ``key``, a whole number, may be in the only column of ``wanted``.
+
+    Sifting before a join keeps most rows without a partner out of its shuffle; a
+    few of them pass, so the join is still needed.  The bitmaps of the wanted keys
+    are broadcast: they take 8 MB at most, whatever the size of the data.
+    """
+    def bit(name: str):
+        return F.pmod(name, F.lit(SIFT_BITS)) + 1
+
+    maps = wanted.select(bit(wanted.columns[0]).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("_part")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("_bits"))
+    place = F.bitmap_bit_position(bit(key)).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(maps), F.bitmap_bucket_number(bit(key)) == F.col("_part")) \
+        .filter(F.getbit(byte, place % 8) == 1).drop("_part", "_bits")
+
+
 def chunks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts with about CHUNK_CHARS characters each."""
     start = size = 0

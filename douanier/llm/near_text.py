@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from douanier.llm.common import SPACE, joined_bytes, mix64, with_text_columns, written
+from douanier.llm.common import SPACE, joined_bytes, mix64, sifted, with_text_columns, written
 from douanier.llm.components import connected_components
 from douanier.sources.tables import scan_table
 
@@ -183,18 +183,24 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     bands = written(bands.select("bucket", "node").join(central, "node"), "buckets")
 
     def shingles_of(nodes: DataFrame, packed: bool = False) -> DataFrame:
-        """Shingle set of each class, from one of its texts."""
-        wanted = classes.join(nodes, "node").select("node", "text_hash")
-        texts = docs.join(wanted, "text_hash").select("node", "text").dropDuplicates(["node"])
+        """Shingle set of each class of ``nodes``, from one of its texts, beside the columns of ``nodes``."""
+        wanted = written(classes.join(nodes, "node").select("text_hash", *nodes.columns), "wanted-texts")
+        # Only the texts that are needed are shuffled.
+        texts = sifted(docs.select("text_hash", "text"), "text_hash", wanted.select("text_hash")).join(wanted, "text_hash") \
+            .dropDuplicates(["text_hash", "node"]).drop("text_hash")
         if packed:
             return with_text_columns(texts, "text", [T.StructField("shingles", T.BinaryType())],
-                                     lambda: lambda texts: [[s.tobytes() for s in shingle_sets(texts)]])
+                                     lambda: lambda texts: [[s.tobytes() for s in shingle_sets(texts)]]).drop("text")
         return with_text_columns(texts, "text", [T.StructField("tokens", T.ArrayType(T.LongType()))],
-                                 lambda: lambda texts: [[s.view(np.int64) for s in shingle_sets(texts)]])
+                                 lambda: lambda texts: [[s.view(np.int64) for s in shingle_sets(texts)]]).drop("text")
+
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("src", "dst")).alias("node"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        alike = written(_pairs_kept(_with_sides(pairs.distinct(), classes, "signature"), _alike), "alike")
-        sets = shingles_of(alike.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), packed=True)
+        pairs = written(pairs.distinct(), "pairs")
+        alike = written(_pairs_kept(_with_sides(pairs, sifted(classes, "node", ends(pairs)), "signature"), _alike), "alike")
+        sets = shingles_of(ends(alike).distinct(), packed=True)
         return written(_pairs_kept(_with_sides(alike, written(sets, "shingle-sets"), "shingles"), _confirmed), "links")
 
     def several(rows: DataFrame, name: str) -> DataFrame:
@@ -238,7 +244,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     # Shingles that other groups hold too, and a bit map of them, bound what two
     # classes can share.  Groups only grow later, so the bounds stay true.
     left = apart.select("node", "component").distinct()
-    tokens = written(left.join(shingles_of(left.select("node")), "node").select("node", "component", F.explode("tokens").alias("token")), "tokens")
+    tokens = written(shingles_of(left).select("node", "component", F.explode("tokens").alias("token")), "tokens")
     elsewhere = tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     known = F.col("low").isNotNull()
     bit = F.expr("shiftleft(1L, cast(pmod(shiftright(token, 8), 64) as int))")

@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from douanier.llm import arc, bpe, contamination, grid_join, near_text, secret_findings, site_lines, toxicity, url_rules
+from douanier.llm.common import sifted
 
 WORDS = [f"w{i}x" for i in range(400)]
 
@@ -102,6 +103,31 @@ def test_chains_of_near_copies_equal_brute_force(spark):
     assert got == dict(enumerate(want))
 
 
+def test_only_texts_of_possible_copies_are_joined_again(spark, monkeypatch):
+    passed = []
+
+    def noted(rows, key, wanted, sift=near_text.sifted):
+        kept = sift(rows, key, wanted)
+        passed.append((key, kept.count()))
+        return kept
+
+    monkeypatch.setattr(near_text, "sifted", noted)
+    texts = [" ".join(f"own{i}x{k}" for k in range(50)) for i in range(100)]
+    texts += [" ".join(WORDS[:100]), " ".join(WORDS[:99]), None, ""]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_text.near_duplicate_groups(df).collect()}
+    assert got == {i: 100 if i == 101 else i for i in range(104)}
+    assert {key for key, _ in passed} == {"text_hash", "node"} and max(n for _, n in passed) <= 4
+
+
+def test_sifting_keeps_every_row_with_a_partner(spark):
+    ends = [-2 ** 63, -1, 0, 1, 2 ** 63 - 1]
+    rows = spark.createDataFrame([(n,) for n in [*ends, *ends, *range(1000, 2000)]], "key long")
+    wanted = spark.createDataFrame([(n,) for n in ends], "other long")
+    assert sorted(r.key for r in sifted(rows, "key", wanted).collect()) == sorted(ends + ends)
+    assert sifted(rows, "key", wanted.limit(0)).count() == 0
+
+
 def test_texts_whose_own_words_rule_out_links_meet_only_the_first_stars(spark, monkeypatch):
     met = []
 
